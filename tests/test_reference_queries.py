@@ -13,7 +13,7 @@ from conftest import data_dir
 QUERIES = sorted(all_reference_sql())
 
 
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_matches_reference_sql(spark, duck, name, scale):
     folder = data_dir(scale)
