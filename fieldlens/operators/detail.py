@@ -119,7 +119,7 @@ def detail_sort(filtered: DataFrame, field: str, desc: bool = False) -> DataFram
 
 def labelled_lines(feed: DataFrame, products: DataFrame, cols: list[str]) -> DataFrame:
     """Stored sales lines with the brand and product name of their product id."""
-    lines = loaded_lines(feed).select("customer_code", "product_id", *cols)
+    lines = loaded_lines(feed, ["customer_code", "product_id", *cols])
     labels = product_labels(products).select("product_id", "brand", "product")
     return lines.join(labels, "product_id", "left")
 

@@ -5,11 +5,13 @@ in which case every line of it appears twice and identical; the pair
 (file_name, line_no) names a line.  Identical business lines under different
 line numbers are real sales and are always kept.
 
-De-duplication is a ``distinct`` over the projected columns (which always
-include file_name and line_no).  Because copies are identical in every
-column, that equals one row per (file_name, line_no), and it plans as a hash
-aggregate with a map-side partial step, so redelivered copies collapse before
-the shuffle.  No sort-based first() aggregate is needed.
+De-duplication is a ``distinct`` over only the columns a job needs (always
+including file_name and line_no).  Because copies are identical in every
+column, that equals one row per (file_name, line_no); it plans as a hash
+aggregate whose map-side step collapses copies before the shuffle, where
+``dropDuplicates`` on the key would need a sort-based ``first()`` for the
+string columns.  Jobs over the loaded sales table (one partition per
+delivered file, already de-duplicated by the loader) skip this step.
 """
 
 from __future__ import annotations
@@ -67,29 +69,39 @@ def quarantine_reason() -> F.Column:
     )
 
 
-def staged_lines(feed: DataFrame) -> DataFrame:
+def staged_lines(feed: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Every distinct delivered line prepared for storage, with a ``reason`` column.
 
     Codes are trimmed, daily files get 0 for the l3s/l6s columns they lack,
     the full export keeps its nulls, and ``sale_date`` parses ``day_date``.
-    ``reason`` is null for lines that can be stored.
+    ``reason`` is null for lines that can be stored.  ``cols`` limits the
+    output to the key, those columns and ``reason``; the de-duplication then
+    only carries the columns needed, since ``distinct`` blocks column pruning.
     """
-    raw = [c for c in SALES_COLUMNS if c != "sale_date"]
+    want = [c for c in (cols or SALES_COLUMNS) if c not in KEY]
+    need = set(want) | {"customer_code", "salesman_code", "product_id"}
+    if "sale_date" in need:
+        need.add("day_date")
+    raw = [c for c in SALES_COLUMNS if c != "sale_date" and (c in need or c in KEY)]
     lines = distinct_lines(feed, raw)
     daily = F.col("file_name").startswith(DAILY_FILE_PREFIX)
     zero = F.lit(0).cast("decimal(18,2)")
-    lines = lines.withColumns({
-        **{c: trim_ws(c) for c in SALES_CODES},
-        "l3s": F.when(daily, F.coalesce("l3s", zero)).otherwise(F.col("l3s")),
-        "l6s": F.when(daily, F.coalesce("l6s", zero)).otherwise(F.col("l6s")),
-        "sale_date": parse_sale_date("day_date"),
-    })
-    return lines.withColumn("reason", quarantine_reason()).select(*SALES_COLUMNS, "reason")
-
-
-def loaded_lines(feed: DataFrame) -> DataFrame:
+    derived = {c: trim_ws(c) for c in SALES_CODES if c in need}
+    if "l3s" in need:
+        derived["l3s"] = F.when(daily, F.coalesce("l3s", zero)).otherwise(F.col("l3s"))
+    if "l6s" in need:
+        derived["l6s"] = F.when(daily, F.coalesce("l6s", zero)).otherwise(F.col("l6s"))
+    if "sale_date" in need:
+        derived["sale_date"] = parse_sale_date("day_date")
+    lines = lines.withColumns(derived)
+    return lines.withColumn("reason", quarantine_reason()).select(*KEY, *want, "reason")
+
+
+def loaded_lines(feed: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """The lines the sales loader stores: staged lines that pass every check."""
-    return staged_lines(feed).filter(F.col("reason").isNull()).select(*SALES_COLUMNS)
+    out = [c for c in (cols or SALES_COLUMNS) if c not in KEY]
+    return (staged_lines(feed, out).filter(F.col("reason").isNull())
+            .select(*KEY, *out))
 
 
 def customer_labels(customers: DataFrame) -> DataFrame:

@@ -40,13 +40,23 @@ SKETCH_LG_K = 16
 
 
 def summarize_lines(lines: DataFrame) -> DataFrame:
-    """Per (customer_code, salesman_code) totals of trimmed, keyed sales lines."""
-    return (lines.groupBy("customer_code", "salesman_code")
+    """Per (customer_code, salesman_code) totals of trimmed, keyed sales lines.
+
+    The text maxima (supervisor_code, route_code) are taken in a second,
+    much smaller aggregation: the first one groups on those texts as keys,
+    which Spark runs as a hash aggregate with a map-side partial step, while
+    a MAX over strings would force a sort of every line.
+    """
+    pre = (lines.groupBy("customer_code", "salesman_code", "supervisor_code", "route_code")
+           .agg(*[F.sum(src).alias(dst) for dst, src in TOTALS],
+                F.count(F.lit(1)).alias("cnt"),
+                F.count("act_cy").alias("_cy_values")))
+    return (pre.groupBy("customer_code", "salesman_code")
             .agg(F.max("supervisor_code").alias("supervisor_code"),
                  F.max("route_code").alias("route_code"),
-                 *[money_sum(src).alias(dst) for dst, src in TOTALS],
-                 F.count(F.lit(1)).alias("cnt"),
-                 F.count("act_cy").alias("_cy_values")))
+                 *[money_sum(dst).alias(dst) for dst, _ in TOTALS],
+                 F.sum("cnt").cast("long").alias("cnt"),
+                 F.sum("_cy_values").cast("long").alias("_cy_values")))
 
 
 def label_summary(sums: DataFrame, customers: DataFrame, salesmen: DataFrame) -> DataFrame:
@@ -117,11 +127,12 @@ def master_grain(master: DataFrame) -> DataFrame:
         trim_ws("route_code").alias("route_code"),
         "customer", "sector", "customer_class", "l3s", "l6s", "act_cy", "act_ly",
         "ach_cy", "ach_ly")
-    return (rows.groupBy("customer_code", "salesman_code", "supervisor_code")
-            .agg(F.max("customer").alias("customer"), F.max("sector").alias("sector"),
-                 F.max("customer_class").alias("customer_class"),
-                 F.max("route_code").alias("route_code"),
-                 *[F.sum(src).alias(dst) for dst, src in TOTALS],
+    grain = ["customer_code", "salesman_code", "supervisor_code"]
+    labels = ["customer", "sector", "customer_class", "route_code"]
+    # Labels are grouping keys here (hash aggregate, partial map-side step);
+    # their maxima are taken later over the far smaller pre-aggregated rows.
+    return (rows.groupBy(*grain, *labels)
+            .agg(*[F.sum(src).alias(dst) for dst, src in TOTALS],
                  F.count(F.lit(1)).alias("cnt")))
 
 
