@@ -18,6 +18,8 @@ from fieldlens.operators.bundle import user_bundle as build_user_bundle
 from fieldlens.operators.sales import loaded_lines, trimmed_lines
 from fieldlens.plans import layout, loads, refresh
 from fieldlens.plans.store import Warehouse, new_warehouse_path
+from fieldlens.sources.export import json_export, json_lines_export
+from fieldlens.sources.survey_feed import invalid_documents
 from fieldlens.sources.survey_feed import survey_feed_ingest as ingest_surveys
 from fieldlens.sources.tables import Tables
 
@@ -78,6 +80,7 @@ def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create and load every table; returns (table_name, row_count) per stored table."""
     t = Tables(spark, tables_dir)
     wh = _warehouse(spark, "initial_load")
+    loads.define_tables(wh, reset=True)
     counts = {"users": loads.load_users(t.app_users, wh)}
     counts.update(loads.replace_snapshots({"salesmen": t.salesmen,
                                            "supervisors": t.supervisors, "bsms": t.bsms}, wh))
@@ -320,11 +323,17 @@ def detail_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- surveys
 
 def _surveys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean survey rows derived from the fetched documents."""
     return ingest_surveys(Tables(spark, tables_dir).survey_feed)
 
 
 def survey_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _surveys(spark, tables_dir)
+    """Ingest survey documents: invalid bodies quarantined, clean rows stored."""
+    docs = Tables(spark, tables_dir).survey_feed
+    wh = _warehouse(spark, "survey_feed_ingest")
+    wh.replace("survey_quarantine", invalid_documents(docs))
+    wh.replace("surveys", ingest_surveys(docs))
+    return wh.read("surveys")
 
 
 def survey_date_time_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,7 +359,11 @@ def survey_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def survey_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return surveys.survey_payloads(Tables(spark, tables_dir).visit_forms)
+    """Outbound records of valid forms, also written as JSON lines."""
+    out = surveys.survey_payloads(Tables(spark, tables_dir).visit_forms)
+    wh = _warehouse(spark, "survey_payloads")
+    json_lines_export(out, "payload", wh.path("payloads"))
+    return out
 
 
 # ---------------------------------------------------------------- uploads
@@ -364,8 +377,19 @@ def required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upload_import(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return uploads.upload_import(Tables(spark, tables_dir).upload_cells)
+    """Accepted upload rows; rejected files are reported and accepted rows exported."""
+    grid = Tables(spark, tables_dir).upload_cells
+    wh = _warehouse(spark, "upload_import")
+    wh.replace("upload_rows", uploads.upload_rows(grid))
+    stored = wh.read("upload_rows")
+    wh.replace("rejected_uploads", stored.filter(F.col("reason").isNotNull())
+               .select("file_name", "reason"))
+    accepted = (stored.filter(F.col("reason").isNull())
+                .select("file_name", F.col("row_no").cast("int"), "customer_code",
+                        "customer_name", "sales"))
+    json_export(accepted, wh.path("accepted_customers"))
+    return accepted
 
 
 def upload_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return uploads.upload_stats(upload_import(spark, tables_dir))
+    return uploads.upload_stats(uploads.upload_import(Tables(spark, tables_dir).upload_cells))

@@ -18,7 +18,7 @@ from fieldlens.operators.quality import dimension_constraint_check
 from fieldlens.operators.sales import staged_lines
 from fieldlens.plans.numbering import number_rows
 from fieldlens.plans.store import Warehouse
-from fieldlens.schemas import MASTER_COLUMNS, SALES_COLUMNS, TEXT_LIMITS
+from fieldlens.schemas import MASTER_COLUMNS, SALES_COLUMNS, STORED_SCHEMAS, TEXT_LIMITS
 
 SALES, SALES_QUARANTINE, SALES_FILES = "sales", "sales_quarantine", "sales_files"
 FILE_LOG_SCHEMA = "file_name string, loaded_at timestamp"
@@ -218,3 +218,15 @@ def load_dimensions(customers: DataFrame, products: DataFrame, wh: Warehouse) ->
         wh.replace(name, kept)
         counts[name] = wh.read(name).count()
     return counts
+
+
+def define_tables(wh: Warehouse, reset: bool = False) -> list[str]:
+    """Create every stored snapshot table with its declared schema.
+
+    With ``reset`` existing tables are dropped and recreated empty; the
+    sales table is emptied by starting a fresh file log and partitions.
+    """
+    names = list(STORED_SCHEMAS)
+    for name in names:
+        wh.define(name, STORED_SCHEMAS[name], reset)
+    return names

@@ -47,7 +47,7 @@ def summary_refresh(sales: DataFrame, customers: DataFrame, salesmen: DataFrame,
                     as_of: str, wh: Warehouse) -> DataFrame:
     """Rebuild the stored summary as a whole, stamped with ``as_of``; returns it."""
     stamped = build_summary(sales, customers, salesmen).withColumn(
-        "last_refresh", F.lit(as_of).cast("timestamp"))
+        "last_refresh", F.lit(as_of).cast("timestamp_ntz"))
     wh.replace(SUMMARY, stamped)
     return wh.read(SUMMARY).select(*SUMMARY_COLUMNS, "last_refresh")
 

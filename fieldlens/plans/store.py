@@ -24,6 +24,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 VERSION = "version"
 
@@ -79,11 +80,22 @@ class Warehouse:
          .write.mode("append").partitionBy(VERSION).parquet(self.path(name)))
         return version
 
+    def define(self, name: str, schema: T.StructType, reset: bool = False) -> None:
+        """Create ``name`` empty with its declared schema; with ``reset``, also
+        replace an existing table by an empty one (drop and recreate)."""
+        if reset or not self.exists(name):
+            self.replace(name, self.spark.createDataFrame([], schema))
+
     def read(self, name: str) -> DataFrame:
-        """The current version of a snapshot table (without the version column)."""
-        df = self.spark.read.parquet(self.path(name))
-        latest = df.agg(F.max(VERSION)).scalar()
-        return df.filter(F.col(VERSION) == latest).drop(VERSION)
+        """The current version of a snapshot table (without the version column).
+
+        Only that version's folder is read, so versions written with other
+        columns never have to agree on one schema.
+        """
+        version = self.current_version(name)
+        if version == 0:
+            raise FileNotFoundError(f"no stored table {name!r} under {self.root}")
+        return self.spark.read.parquet(f"{self.path(name)}/{VERSION}={version}")
 
     # ------------------------------------------------------------ file batches
 

@@ -97,3 +97,26 @@ TEXT_LIMITS: dict[str, dict[str, int]] = {
     "sales": {"customer_code": 50, "salesman_code": 50, "product_id": 50,
               "supervisor_code": 50, "route_code": 50, "day_date": 20},
 }
+
+
+# Declared schemas of the stored tables (an ``id`` numbers rows in file order).
+STORED_SCHEMAS: dict[str, T.StructType] = {
+    "users": _schema(("user_code", S), ("user_name", S), ("role", S)),
+    "salesmen": _schema(("id", LONG), ("salesman_code", S), ("salesman", S),
+                        ("assigned_sup", S), ("route_code", S), *TARGETS),
+    "supervisors": _schema(("id", LONG), ("supervisor_code", S), ("supervisor", S),
+                           ("route_code", S), ("assigned_bsm", S), *TARGETS),
+    "bsms": _schema(("id", LONG), ("bsm_code", S), ("branch_manager", S), ("sector", S),
+                    ("branch", S), *TARGETS),
+    "master": _schema(("id", LONG), *[(c, INPUT_SCHEMAS["master_extract"][c].dataType)
+                                      for c in MASTER_COLUMNS[1:]]),
+    "customers": INPUT_SCHEMAS["customers"],
+    "products": INPUT_SCHEMAS["products"],
+    "customer_summary": _schema(
+        ("customer_code", S), ("customer", S), ("salesman_code", S), ("salesman", S),
+        ("supervisor_code", S), ("route_code", S), ("sector", S), ("customer_class", S),
+        ("region", S), ("branch", S), ("total_l3s", MONEY), ("total_l6s", MONEY),
+        ("total_cy", MONEY), ("total_ly", MONEY), ("total_ach_cy", MONEY),
+        ("total_ach_ly", MONEY), ("cnt", LONG), ("var_pct", T.DoubleType()),
+        ("_cy_values", LONG), ("last_refresh", TS)),
+}
