@@ -39,14 +39,15 @@ def new_files(feed: DataFrame, wh: Warehouse) -> DataFrame:
     return feed.join(done, "file_name", "left_anti")
 
 
-def load_sales_files(feed: DataFrame, wh: Warehouse) -> SalesLoad:
+def load_sales_files(feed: DataFrame, wh: Warehouse, report: bool = True) -> SalesLoad:
     """Append every not-yet-committed delivered file to the sales table, once.
 
     Lines are de-duplicated per (file_name, line_no), trimmed and checked;
     bad lines go to the quarantine table with a reason.  Each file is its
     own partition, written with dynamic partition overwrite, and recorded in
     the file log only after its data committed - so a rerun, a redelivery or
-    a run resumed after a stop never stores a file twice.
+    a run resumed after a stop never stores a file twice.  With ``report``
+    the stored and quarantined tables are counted afterwards.
     """
     spark = wh.spark
     pending = new_files(feed, wh)
@@ -62,9 +63,10 @@ def load_sales_files(feed: DataFrame, wh: Warehouse) -> SalesLoad:
     wh.write_files(SALES_QUARANTINE, bad)
     wh.write_files(SALES, good)
     batch = staged.select("file_name").distinct().withColumn("loaded_at", F.current_timestamp())
+    wh.append(SALES_FILES, batch)
+    if not report:
+        return SalesLoad(-1, -1, -1)
     files = batch.count()
-    if files:
-        wh.append(SALES_FILES, batch)
     stored = wh.read_files(SALES).count() if wh.exists(SALES) else 0
     quarantined = wh.read_files(SALES_QUARANTINE).count() if wh.exists(SALES_QUARANTINE) else 0
     return SalesLoad(files, stored, quarantined)

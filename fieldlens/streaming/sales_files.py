@@ -43,7 +43,7 @@ def start_sales_stream(spark: SparkSession, landing_dir: str, wh: Warehouse,
     and stops; otherwise it keeps polling for new files.
     """
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        load_sales_files(batch, wh)
+        load_sales_files(batch, wh, report=False)
 
     writer = (sales_file_stream(spark, landing_dir, max_files).writeStream
               .foreachBatch(load_batch)
