@@ -187,10 +187,10 @@ def rows_for_user(rows: DataFrame, role: str, user_code: str, bridge: DataFrame)
     if role == SUPERVISOR:
         return rows.join(team, "salesman_code", "left_semi")
     if role == BSM:
-        in_team = rows.join(team, "salesman_code", "left_semi")
-        by_code = (rows.filter(F.col("supervisor_code") == F.lit(user_code))
-                   .join(team, "salesman_code", "left_anti"))
-        return in_team.unionByName(by_code)
+        # One pass: the team is distinct, so the left join never repeats a row.
+        marked = rows.join(team.withColumn("_team", F.lit(True)), "salesman_code", "left")
+        keep = F.col("_team").isNotNull() | (F.col("supervisor_code") == F.lit(user_code))
+        return marked.filter(keep).drop("_team")
     return rows.limit(0)
 
 

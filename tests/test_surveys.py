@@ -155,7 +155,7 @@ def test_validate_and_payload(spark):
 def test_history_counts_and_normalized_values(spark, scale):
     folder = data_dir(scale)
     rows = survey_feed_ingest(table_scan(spark, folder, "survey_feed"))
-    hist = ops.survey_history(rows, " K0000001 ").collect()
+    hist = sorted(ops.survey_history(rows, " K0000001 ").collect(), key=lambda r: r.pos)
     assert [r.pos for r in hist] == list(range(1, len(hist) + 1))
     keys = [(r.doc_id, r.position) for r in hist]
     assert keys == sorted(keys)
