@@ -51,8 +51,7 @@ def customer_detail(feed: DataFrame, customers: DataFrame, products: DataFrame,
     """
     cust = _param(customer, "customer")
     user_code, role = resolve_role(app_users, _param(user, "user"))
-    raw = feed.filter(F.col("customer_code").contains(cust))
-    lines = loaded_lines(raw).filter(F.col("customer_code") == F.lit(cust))
+    lines = customer_lines(feed, cust)
     bridge = org_bridge(users(app_users), salesmen, supervisors)
     seen = rows_for_user(lines, role, user_code, bridge)
     labelled = (seen.join(customer_labels(customers), "customer_code", "left")
@@ -62,6 +61,17 @@ def customer_detail(feed: DataFrame, customers: DataFrame, products: DataFrame,
     return numbered.withColumn("pos", F.col("pos").cast("int")).select(*DETAIL_COLUMNS)
 
 
+def customer_lines(feed: DataFrame, customer: str) -> DataFrame:
+    """Stored sales lines of one trimmed customer code.
+
+    The raw code is first filtered with ``contains``, which the Parquet
+    reader evaluates against row-group statistics and pages before any
+    trimming or de-duplication; the exact trimmed match follows.
+    """
+    raw = feed.filter(F.col("customer_code").contains(customer))
+    return loaded_lines(raw).filter(F.col("customer_code") == F.lit(customer))
+
+
 def detail_search(detail: DataFrame, brand: str = "", date: str = "", text: str = "") -> DataFrame:
     """Drill-down rows passing the brand, date and free-text filters (ANDed).
 
@@ -194,3 +204,17 @@ def trimmed_customer_filter(df: DataFrame, customer: str) -> DataFrame:
     """Rows whose trimmed customer_code equals ``customer``, pruned on the raw code first."""
     return (df.filter(F.col("customer_code").contains(customer))
             .filter(trim_ws("customer_code") == F.lit(customer)))
+
+
+def detail_bundle(detail: DataFrame, page_size: int = 5_000) -> DataFrame:
+    """The drill-down packed for export: (page, total, rows) with rows in pos order.
+
+    Pages hold ``page_size`` consecutive positions, so no page grows with
+    the customer; ``total`` (the row count, a scalar subquery) is on every page.
+    """
+    total = detail.agg(F.count(F.lit(1))).scalar()
+    fields = [c for c in detail.columns if c != "pos"]
+    paged = detail.withColumn("page", ((F.col("pos") - 1) / F.lit(page_size)).cast("int"))
+    return (paged.groupBy("page")
+            .agg(F.sort_array(F.collect_list(F.struct("pos", *fields))).alias("rows"))
+            .select("page", total.alias("total"), "rows"))

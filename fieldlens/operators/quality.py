@@ -72,6 +72,37 @@ def quality_report(feed: DataFrame, customers: DataFrame, products: DataFrame) -
     return out.select("check", F.col("count").cast("long"))
 
 
+def blank_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(column, count) of values that are null or empty after trimming, one scan."""
+    agg = df.agg(*[F.count_if(is_blank(c)).alias(c) for c in cols])
+    parts = ", ".join(f"'{c}', `{c}`" for c in cols)
+    return agg.selectExpr(f"stack({len(cols)}, {parts}) as (column, count)")
+
+
+def constraint_check(df: DataFrame, key: str, limits: dict[str, int],
+                     not_null: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """(valid, rejected) rows under a primary key, NOT NULL and text-length rules.
+
+    Rejected rows carry ``reason``: blank_key, duplicate_key (every row of a
+    repeated trimmed key), null:COLUMN or too_long:COLUMN (first rule that
+    fails).
+    """
+    trimmed = trim_ws(key)
+    dups = (df.select(trimmed.alias("_k")).filter(F.col("_k") != "")
+            .groupBy("_k").count().filter(F.col("count") > 1)
+            .select("_k", F.lit(True).alias("_dup")))
+    marked = df.withColumn("_k", trimmed).join(dups, "_k", "left")
+    reason = F.when(trimmed.isNull() | (trimmed == ""), F.lit("blank_key"))
+    reason = reason.when(F.col("_dup").isNotNull(), F.lit("duplicate_key"))
+    for c in not_null:
+        reason = reason.when(F.col(c).isNull(), F.lit(f"null:{c}"))
+    for c, n in limits.items():
+        reason = reason.when(F.char_length(c) > n, F.lit(f"too_long:{c}"))
+    checked = marked.withColumn("reason", reason).drop("_k", "_dup")
+    valid = checked.filter(F.col("reason").isNull()).drop("reason")
+    return valid, checked.filter(F.col("reason").isNotNull())
+
+
 def dimension_constraint_check(customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every (table_name, key_value, reason) violation of the master tables' rules."""
     def violations(df: DataFrame, table: str, key: str) -> DataFrame:

@@ -226,6 +226,65 @@ def bsm_scope_strict(lines: DataFrame, bsms: DataFrame, salesmen: DataFrame,
             .select("bsm_code", "file_name", "line_no"))
 
 
+# ---------------------------------------------------------------- one code
+
+def salesman_targets(salesmen: DataFrame, code: str) -> DataFrame:
+    """A salesman's own target rows, one per route."""
+    return salesmen.filter(trim_ws("salesman_code") == F.lit(code))
+
+
+def supervisor_team(salesmen: DataFrame, code: str) -> DataFrame:
+    """Target rows of the salesmen assigned to ``code`` (a supervisor or a bsm)."""
+    return salesmen.filter(trim_ws("assigned_sup") == F.lit(code))
+
+
+def bsm_supervisors(supervisors: DataFrame, code: str) -> DataFrame:
+    """Target rows of the supervisors reporting to bsm ``code``."""
+    return supervisors.filter(trim_ws("assigned_bsm") == F.lit(code))
+
+
+def bsm_targets(bsms: DataFrame, code: str) -> DataFrame:
+    """A bsm's own rows, one per sector or branch."""
+    return bsms.filter(trim_ws("bsm_code") == F.lit(code))
+
+
+def bsm_indirect_team(salesmen: DataFrame, supervisors: DataFrame, code: str) -> DataFrame:
+    """Target rows of salesmen whose supervisor reports to bsm ``code``."""
+    sups = bsm_supervisors(supervisors, code).select(
+        trim_ws("supervisor_code").alias("_sup")).distinct()
+    return (salesmen.withColumn("_sup", trim_ws("assigned_sup"))
+            .join(sups, "_sup", "left_semi").drop("_sup"))
+
+
+def salesman_scope(lines: DataFrame, code: str) -> DataFrame:
+    """Lines carrying salesman ``code``; no hierarchy row is needed."""
+    return lines.filter(F.col("salesman_code") == F.lit(code))
+
+
+def supervisor_scope(lines: DataFrame, salesmen: DataFrame, code: str) -> DataFrame:
+    """Lines of the supervisor's salesmen; the line's own supervisor_code is ignored."""
+    team = supervisor_team(salesmen, code).select(
+        trim_ws("salesman_code").alias("salesman_code")).distinct()
+    return lines.join(team, "salesman_code", "left_semi")
+
+
+def bsm_team_codes_of(salesmen: DataFrame, supervisors: DataFrame, code: str) -> DataFrame:
+    """Distinct salesman codes of one bsm's team: direct and indirect."""
+    direct = supervisor_team(salesmen, code)
+    indirect = bsm_indirect_team(salesmen, supervisors, code)
+    return (direct.unionByName(indirect)
+            .select(trim_ws("salesman_code").alias("salesman_code")).distinct())
+
+
+def bsm_scope_of(lines: DataFrame, salesmen: DataFrame, supervisors: DataFrame,
+                 code: str) -> DataFrame:
+    """Lines of one bsm: team members' lines or lines carrying the bsm's code, once."""
+    team = bsm_team_codes_of(salesmen, supervisors, code).withColumn("_team", F.lit(True))
+    marked = lines.join(team, "salesman_code", "left")
+    keep = F.col("_team").isNotNull() | (F.col("supervisor_code") == F.lit(code))
+    return marked.filter(keep).drop("_team")
+
+
 # ---------------------------------------------------------------- targets
 
 def bsm_team(salesmen: DataFrame, supervisors: DataFrame, bsms: DataFrame) -> DataFrame:

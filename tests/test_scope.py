@@ -119,3 +119,28 @@ def test_user_lookup_errors(spark, org):
     with pytest.raises(LookupError):
         scope.user_lookup(org[0], "NOPE")
     assert scope.user_lookup(org[0], " SM2\r").first()["user_name"] == "b2"
+
+
+def test_single_code_rules_match_all_users_rules(spark, org):
+    users, salesmen, supervisors, bsms = org
+    lines = spark.createDataFrame([
+        ("f", 1, "SM1", "SV1"), ("f", 2, "SM9", "BM1"), ("f", 3, "SM2", "BM1"),
+        ("f", 4, None, "SV2"), ("f", 5, "SM3", "X"),
+    ], LINES)
+    every = scope.user_scope(lines, users, salesmen, supervisors)
+
+    def keys(df):
+        return {(r.file_name, r.line_no) for r in df.collect()}
+
+    def of(user):
+        return {(r.file_name, r.line_no) for r in every.filter(f"user_code = '{user}'").collect()}
+
+    assert keys(scope.salesman_scope(lines, "SM1")) == of("SM1")
+    assert keys(scope.supervisor_scope(lines, salesmen, "SV1")) == of("SV1")
+    assert keys(scope.bsm_scope_of(lines, salesmen, supervisors, "BM1")) == of("BM1")
+    indirect = {r.salesman_code.strip() for r in
+                scope.bsm_indirect_team(salesmen, supervisors, "BM1").collect()}
+    assert indirect == {"SM1", "SM3"}
+    assert scope.bsm_targets(bsms, "BM1").count() == 2
+    assert scope.bsm_supervisors(supervisors, "BM1").count() == 2
+    assert scope.salesman_targets(salesmen, "SM1").count() == 2
