@@ -308,23 +308,27 @@ def bsm_team(salesmen: DataFrame, supervisors: DataFrame, bsms: DataFrame) -> Da
 
 def team_targets(app_users: DataFrame, salesmen: DataFrame, supervisors: DataFrame,
                  bsms: DataFrame) -> DataFrame:
-    """Target rows shown at login, per user, section and source table."""
-    u = users(app_users).select("user_code", "role")
+    """Target rows shown at login, per user, section and source table.
+
+    Every candidate row is tagged with the code and role it belongs to, the
+    six kinds are unioned, and one join against the users picks the rows
+    whose code and role match.
+    """
     vals = ["line_no", "tgt", "act_cy", "pct_tgt"]
 
     def part(df: DataFrame, code: str, role: str, section: str, source: str) -> DataFrame:
-        rows = df.select(trim_ws(code).alias("user_code"), *vals)
-        return (rows.join(u.filter(F.col("role") == role), "user_code")
-                .select("user_code", F.lit(section).alias("section"),
-                        F.lit(source).alias("source"), *vals))
+        return df.select(trim_ws(code).alias("user_code"), F.lit(role).alias("role"),
+                         F.lit(section).alias("section"), F.lit(source).alias("source"), *vals)
 
     team = bsm_team(salesmen, supervisors, bsms).withColumnRenamed("bsm_code", "user_code")
-    return (part(salesmen, "salesman_code", SALESMAN, "own", "salesmen")
+    rows = (part(salesmen, "salesman_code", SALESMAN, "own", "salesmen")
             .unionByName(part(supervisors, "supervisor_code", SUPERVISOR, "own", "supervisors"))
             .unionByName(part(salesmen, "assigned_sup", SUPERVISOR, "team", "salesmen"))
             .unionByName(part(bsms, "bsm_code", BSM, "own", "bsms"))
             .unionByName(part(supervisors, "assigned_bsm", BSM, "supervisors", "supervisors"))
             .unionByName(part(team, "user_code", BSM, "team", "salesmen")))
+    u = users(app_users).select("user_code", "role")
+    return rows.join(u, ["user_code", "role"]).select("user_code", "section", "source", *vals)
 
 
 # ---------------------------------------------------------------- summaries by role
