@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.operators import detail, quality, scope, summary, surveys, uploads
 from fieldlens.operators.bundle import user_bundle as build_user_bundle
+from fieldlens.operators.bundle import user_login as login_answer
 from fieldlens.operators.sales import loaded_lines, trimmed_lines
 from fieldlens.plans import layout, loads, refresh
 from fieldlens.plans.store import Warehouse, new_warehouse_path
@@ -198,6 +199,19 @@ def user_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scope.user_scope(_scope_lines(t), t.app_users, t.salesmen, t.supervisors)
 
 
+def user_lines(spark: SparkSession, tables_dir: str, user: str = EXAMPLE_USER) -> DataFrame:
+    """The sales lines one user may see."""
+    t = Tables(spark, tables_dir)
+    return scope.user_lines(_scope_lines(t), t.app_users, t.salesmen, t.supervisors, user)
+
+
+def user_login(spark: SparkSession, tables_dir: str, user: str = EXAMPLE_USER) -> DataFrame:
+    """One user's login answer: own row, targets and customer summaries by role."""
+    t = Tables(spark, tables_dir)
+    return login_answer(t.app_users, t.salesmen, t.supervisors, t.bsms, t.sales_feed,
+                        t.customers, user)
+
+
 def bsm_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return scope.bsm_scope(_scope_lines(t), t.bsms, t.salesmen, t.supervisors)
@@ -310,6 +324,12 @@ def detail_sort(spark: SparkSession, tables_dir: str, user: str = EXAMPLE_USER,
     return detail.detail_sort(filtered, field, desc).select("sort_pos", "file_name", "line_no")
 
 
+def detail_bundle(spark: SparkSession, tables_dir: str, user: str = EXAMPLE_USER,
+                  customer: str = EXAMPLE_CUSTOMER) -> DataFrame:
+    """The drill-down packed for export in pages of consecutive positions, with the total."""
+    return detail.detail_bundle(customer_detail(spark, tables_dir, user, customer))
+
+
 def customer_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return detail.customer_kpis(t.sales_feed, t.products)

@@ -25,6 +25,7 @@ from fieldlens.operators.scope import (
     HIERARCHY_ROLES,
     MANAGEMENT,
     list_users,
+    resolve_role,
     summary_lookup,
     team_targets,
     users,
@@ -71,3 +72,37 @@ def user_bundle(app_users: DataFrame, salesmen: DataFrame, supervisors: DataFram
     parts = own.unionByName(by_role).unionByName(user_list)
     return parts.join(roles, "user_code").select("user_code", "role", "section", "page",
                                                  "items")
+
+
+def user_login(app_users: DataFrame, salesmen: DataFrame, supervisors: DataFrame,
+               bsms: DataFrame, feed: DataFrame, customers: DataFrame, user: str) -> DataFrame:
+    """One user's login answer as flat rows: (section, item) with item as JSON.
+
+    The user's role is looked up first (a blank or unknown code fails), so
+    only the sections that role gets are built, each filtered to the user.
+    """
+    code, role = resolve_role(app_users, user)
+    own = (users(app_users).filter(F.col("user_code") == F.lit(code))
+           .select(F.lit("user").alias("section"),
+                   F.to_json(F.struct("user_code", "user_name", "role")).alias("item")))
+    if role == MANAGEMENT:
+        everyone = list_users(app_users).select(
+            F.lit("users").alias("section"),
+            F.to_json(F.struct("user_code", "user_name", "role")).alias("item"))
+        return own.unionByName(everyone)
+    if role not in HIERARCHY_ROLES:
+        return own
+    targets = (team_targets(app_users, salesmen, supervisors, bsms)
+               .filter(F.col("user_code") == F.lit(code))
+               .select(F.lit("targets").alias("section"),
+                       F.to_json(F.struct("section", "source", "line_no", "tgt", "act_cy",
+                                          "pct_tgt"), {"ignoreNullFields": "false"})
+                       .alias("item")))
+    stored = customer_summary(feed, customers, salesmen)
+    sums = (summary_lookup(stored, app_users, salesmen, supervisors)
+            .filter(F.col("user_code") == F.lit(code))
+            .select(F.lit("summaries").alias("section"),
+                    F.to_json(F.struct("customer_code", "salesman_code", "total_cy", "total_ly",
+                                       "cnt", "var_pct"), {"ignoreNullFields": "false"})
+                    .alias("item")))
+    return own.unionByName(targets).unionByName(sums)

@@ -207,6 +207,19 @@ def user_scope(lines: DataFrame, app_users: DataFrame, salesmen: DataFrame,
     return visible_rows(rows, u, bridge).select("user_code", "file_name", "line_no")
 
 
+def user_lines(lines: DataFrame, app_users: DataFrame, salesmen: DataFrame,
+               supervisors: DataFrame, user: str) -> DataFrame:
+    """(file_name, line_no) of the lines one user may see; fails on a blank or unknown user.
+
+    The role is resolved first, so the plan is just that role's filter (and
+    a semi-join against the user's small team).
+    """
+    code, role = resolve_role(app_users, user)
+    bridge = org_bridge(users(app_users), salesmen, supervisors)
+    rows = lines.select("file_name", "line_no", "salesman_code", "supervisor_code")
+    return rows_for_user(rows, role, code, bridge).select("file_name", "line_no")
+
+
 def bsm_scope(lines: DataFrame, bsms: DataFrame, salesmen: DataFrame,
               supervisors: DataFrame) -> DataFrame:
     """(bsm_code, file_name, line_no): lines of each bsm's team or carrying its code."""

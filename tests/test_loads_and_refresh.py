@@ -135,3 +135,18 @@ def test_drilldown_of_unknown_role_is_empty_and_management_sees_all(spark):
     everything = detail.customer_detail(*args, manager, "K0000001").count()
     loaded = jobs.sales_feed_load(spark, data_dir(SMALL)).filter("customer_code = 'K0000001'")
     assert everything == loaded.count() > 0
+
+
+@pytest.mark.parametrize("user", ["BM01", "SV001", "MG01"])
+def test_single_user_forms_match_all_users_forms(spark, user):
+    folder = data_dir("sf0.01")
+    one = {(r.file_name, r.line_no) for r in jobs.user_lines(spark, folder, user=user).collect()}
+    every = {(r.file_name, r.line_no) for r in
+             jobs.user_scope(spark, folder).filter(F.col("user_code") == user).collect()}
+    assert one == every
+    login = jobs.user_login(spark, folder, user=user)
+    sections = {r.section for r in login.collect()}
+    assert "user" in sections
+    if user != "MG01":
+        n = login.filter("section = 'summaries'").count()
+        assert n == jobs.summary_lookup(spark, folder).filter(F.col("user_code") == user).count()
