@@ -25,12 +25,13 @@ from fieldlens.operators.scope import (
     HIERARCHY_ROLES,
     MANAGEMENT,
     list_users,
+    org_bridge,
     resolve_role,
     summary_lookup,
     team_targets,
     users,
 )
-from fieldlens.operators.summary import customer_summary
+from fieldlens.operators.summary import customer_summary, summaries_for_user
 
 PAGE_SIZE = 5_000
 
@@ -98,9 +99,8 @@ def user_login(app_users: DataFrame, salesmen: DataFrame, supervisors: DataFrame
                        F.to_json(F.struct("section", "source", "line_no", "tgt", "act_cy",
                                           "pct_tgt"), {"ignoreNullFields": "false"})
                        .alias("item")))
-    stored = customer_summary(feed, customers, salesmen)
-    sums = (summary_lookup(stored, app_users, salesmen, supervisors)
-            .filter(F.col("user_code") == F.lit(code))
+    bridge = org_bridge(users(app_users), salesmen, supervisors)
+    sums = (summaries_for_user(feed, customers, salesmen, bridge, code, role)
             .select(F.lit("summaries").alias("section"),
                     F.to_json(F.struct("customer_code", "salesman_code", "total_cy", "total_ly",
                                        "cnt", "var_pct"), {"ignoreNullFields": "false"})

@@ -29,7 +29,7 @@ from fieldlens.operators.sales import (
     salesman_names,
     trimmed_lines,
 )
-from fieldlens.operators.scope import MANAGEMENT, org_bridge, users, visible_rows
+from fieldlens.operators.scope import BSM, MANAGEMENT, org_bridge, users, visible_rows
 from fieldlens.plans.numbering import number_small
 from fieldlens.schemas import SUMMARY_COLUMNS
 
@@ -86,6 +86,39 @@ def customer_summary(feed: DataFrame, customers: DataFrame, salesmen: DataFrame)
     return label_summary(summarize_lines(lines), customers, salesmen)
 
 
+def summaries_for_user(feed: DataFrame, customers: DataFrame, salesmen: DataFrame,
+                       bridge: DataFrame, user_code: str, role: str) -> DataFrame:
+    """The stored-summary rows one salesman, supervisor or bsm may see, built from
+    that user's lines only.
+
+    Team members' (customer, salesman) groups are complete when lines are cut
+    to team salesmen.  A bsm also sees groups whose greatest supervisor_code
+    is the bsm; such a group has at least one line carrying that code, so all
+    lines of the pairs touched by such a line are kept too, and the rule is
+    applied to the summed rows.
+    """
+    lines = keyed_lines(feed, ["customer_code", "salesman_code", "supervisor_code",
+                               "route_code", "l3s", "l6s", "act_cy", "act_ly",
+                               "ach_cy", "ach_ly"])
+    team = (bridge.filter(F.col("user_code") == F.lit(user_code))
+            .select("salesman_code").withColumn("_team", F.lit(True)))
+    marked = lines.join(team, "salesman_code", "left")
+    keep = F.col("_team").isNotNull()
+    if role == BSM:
+        pairs = (lines.filter(F.col("supervisor_code") == F.lit(user_code))
+                 .select("customer_code", "salesman_code").distinct()
+                 .withColumn("_pair", F.lit(True)))
+        marked = marked.join(pairs, ["customer_code", "salesman_code"], "left")
+        keep = keep | F.col("_pair").isNotNull()
+    mine = marked.filter(keep).drop("_team", "_pair")
+    rows = label_summary(summarize_lines(mine), customers, salesmen)
+    in_team = rows.join(team, "salesman_code", "left")
+    rule = F.col("_team").isNotNull()
+    if role == BSM:
+        rule = rule | (F.col("supervisor_code") == F.lit(user_code))
+    return in_team.filter(rule).drop("_team")
+
+
 def sales_enrich(feed: DataFrame, customers: DataFrame, salesmen: DataFrame) -> DataFrame:
     """Every keyed sales line with customer attributes and the salesman's name."""
     lines = keyed_lines(feed, ["customer_code", "salesman_code"])

@@ -150,3 +150,24 @@ def test_single_user_forms_match_all_users_forms(spark, user):
     if user != "MG01":
         n = login.filter("section = 'summaries'").count()
         assert n == jobs.summary_lookup(spark, folder).filter(F.col("user_code") == user).count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_summaries_for_one_user_match_the_lookup(spark, scale):
+    from fieldlens.operators import scope
+    folder = data_dir(scale)
+    t = Tables(spark, folder)
+    lookup = jobs.summary_lookup(spark, folder)
+    users = scope.users(t.app_users)
+    bridge = scope.org_bridge(users, t.salesmen, t.supervisors)
+    for r in users.filter(F.col("role").isin("salesman", "supervisor", "bsm")).limit(4).collect():
+        mine = summary.summaries_for_user(t.sales_feed, t.customers, t.salesmen, bridge,
+                                          r.user_code, r.role)
+        got = mine.select("customer_code", "salesman_code", "total_cy", "total_ly", "cnt",
+                          "var_pct").collect()
+        want = lookup.filter(F.col("user_code") == r.user_code).drop("user_code").collect()
+        assert_same_rows(got, want)
+    for code in ("BM01", "BM02"):
+        mine = summary.summaries_for_user(t.sales_feed, t.customers, t.salesmen, bridge, code, "bsm")
+        want = lookup.filter(F.col("user_code") == code).drop("user_code")
+        assert_same_rows(mine.select(*want.columns).collect(), want.collect())
