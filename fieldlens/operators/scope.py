@@ -27,9 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.functions.text import EDGE_WHITESPACE, normalize_role, trim_ws
-from fieldlens.operators.joins import fan_out
 
 SALESMAN, SUPERVISOR, BSM, MANAGEMENT = "salesman", "supervisor", "bsm", "management"
+# Sub-keys the "sees every row" probe is spread over.
+EVERYONE_SALTS = 32
 HIERARCHY_ROLES = (SALESMAN, SUPERVISOR, BSM)
 
 
@@ -142,20 +143,42 @@ def bsm_team_codes(bsm_rows: DataFrame, salesmen: DataFrame, supervisors: DataFr
 # ---------------------------------------------------------------- visibility
 
 def scope_rows(rows: DataFrame, bridge: DataFrame, supervisor_owners: DataFrame,
-               owner: str = "user_code") -> DataFrame:
-    """Rows paired with every owner allowed to see them under the team rules.
+               owner: str = "user_code", everyone: DataFrame | None = None) -> DataFrame:
+    """Rows paired with every owner allowed to see them (adds the ``owner`` column).
 
     ``rows`` carry salesman_code and supervisor_code (trimmed).  ``bridge``
-    holds (owner, salesman_code) team pairs; ``supervisor_owners`` holds the
-    owners (one column, ``owner``) who also see rows whose supervisor_code is
-    their own code.  A row reached both ways appears once.
+    holds (owner, salesman_code) team pairs; ``supervisor_owners`` (one
+    column, ``owner``) also see rows whose supervisor_code is their own code;
+    ``everyone`` (optional, one column) see every row.
+
+    The rows are read once: each row emits one probe key per rule -
+    ('sm', salesman_code), ('sv', supervisor_code) and ('all', salt) - and a
+    single equi-join meets a grants table holding the same keys per owner.
+    A left join against the team pairs then drops 'sv' matches already
+    reached through the team, so a row reached both ways appears once.  No
+    union of branches re-reads the rows and no OR sits in a join condition.
     """
-    by_team = rows.join(bridge, "salesman_code")
-    owners = supervisor_owners.select(F.col(owner).alias("supervisor_code")).distinct()
-    by_code = (rows.join(owners, "supervisor_code")
-               .withColumn(owner, F.col("supervisor_code"))
-               .join(bridge, [owner, "salesman_code"], "left_anti"))
-    return by_team.unionByName(by_code)
+    grants = bridge.select(owner, F.lit("sm").alias("_kind"), F.col("salesman_code").alias("_key"))
+    grants = grants.unionByName(supervisor_owners.select(
+        owner, F.lit("sv").alias("_kind"), F.col(owner).alias("_key")))
+    probes = [F.struct(F.lit("sm").alias("_kind"), F.col("salesman_code").alias("_key")),
+              F.struct(F.lit("sv").alias("_kind"), F.col("supervisor_code").alias("_key"))]
+    if everyone is not None:
+        # Every row carries this probe, so it is salted: should the grants be
+        # too large to broadcast, no single shuffle key holds all rows.
+        salts = F.explode(F.transform(F.sequence(F.lit(0), F.lit(EVERYONE_SALTS - 1)),
+                                      lambda x: x.cast("string")))
+        grants = grants.unionByName(everyone.select(
+            owner, F.lit("all").alias("_kind"), salts.alias("_key")))
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(EVERYONE_SALTS)).cast("string")
+        probes.append(F.struct(F.lit("all").alias("_kind"), salt.alias("_key")))
+    probed = rows.select("*", F.inline(F.array(*probes)))
+    hits = probed.join(grants, ["_kind", "_key"])
+    team = bridge.select(owner, "salesman_code", F.lit(True).alias("_in_team"))
+    keep = (F.col("_kind") != F.lit("sv")) | F.col("_in_team").isNull()
+    return (hits.join(team, [owner, "salesman_code"], "left")
+            .filter(keep)
+            .drop("_kind", "_key", "_in_team"))
 
 
 def visible_rows(rows: DataFrame, user_rows: DataFrame, bridge: DataFrame,
@@ -166,11 +189,9 @@ def visible_rows(rows: DataFrame, user_rows: DataFrame, bridge: DataFrame,
     unknown roles see nothing.
     """
     bsm_users = user_rows.filter(F.col("role") == BSM).select("user_code")
-    scoped = scope_rows(rows, bridge, bsm_users)
-    if include_management:
-        managers = user_rows.filter(F.col("role") == MANAGEMENT).select("user_code")
-        scoped = scoped.unionByName(fan_out(rows, managers, "user_code"))
-    return scoped
+    managers = (user_rows.filter(F.col("role") == MANAGEMENT).select("user_code")
+                if include_management else None)
+    return scope_rows(rows, bridge, bsm_users, everyone=managers)
 
 
 def rows_for_user(rows: DataFrame, role: str, user_code: str, bridge: DataFrame) -> DataFrame:
