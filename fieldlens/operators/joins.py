@@ -2,9 +2,10 @@
 
 Spark's adaptive execution already turns a shuffle join into a broadcast
 join at run time when one side turns out small, so most joins in the library
-are plain equi-joins.  The helpers here cover the one shape an equi-join
-cannot express: giving every row of a large table to each member of a small
-set (the management users, who see every line).
+are plain equi-joins.  The helper here covers the one shape an equi-join
+cannot express: giving every row of a table to each member of a small set
+(the user list in each management user's bundle, the global customer sketch
+for each management user).
 """
 
 from __future__ import annotations
