@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.dates import parse_sale_date
 from fieldlens.functions.text import trim_ws
-from fieldlens.schemas import MEASURES, SALES_CODES, SALES_COLUMNS
+from fieldlens.schemas import SALES_CODES, SALES_COLUMNS
 
 KEY = ["file_name", "line_no"]
 # Longest code the sales table accepts.
@@ -132,7 +132,3 @@ def salesman_names(salesmen: DataFrame) -> DataFrame:
     return (salesmen
             .groupBy(trim_ws("salesman_code").alias("salesman_code"))
             .agg(F.max("salesman").alias("salesman")))
-
-
-def measure_columns() -> list[str]:
-    return list(MEASURES)

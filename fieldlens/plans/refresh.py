@@ -158,7 +158,3 @@ def daily_refresh(feed: DataFrame, salesmen: DataFrame, supervisors: DataFrame,
         "check string, count bigint")
     return totals.unionByName(quality_counts(sales, customers, products))
 
-
-def file_batches(feed: DataFrame) -> DataFrame:
-    """Distinct delivered files with their arrival time (one row per file)."""
-    return feed.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
