@@ -36,43 +36,53 @@ from fieldlens.operators.summary import customer_summary, summaries_for_user
 PAGE_SIZE = 5_000
 
 
-def _paged(items: DataFrame, section: str, key_cols: list[str]) -> DataFrame:
-    """(user_code, section, page, items) with items as sorted JSON strings per page."""
-    item = F.to_json(F.struct(*[c for c in items.columns if c != "user_code"]),
-                     {"ignoreNullFields": "false"})
-    sized = items.groupBy("user_code").agg(F.count(F.lit(1)).alias("_n"))
+def _items(rows: DataFrame, section: str, key_cols: list[str]) -> DataFrame:
+    """(user_code, section, key, item): one JSON item per row, with its sort key."""
+    fields = [c for c in rows.columns if c != "user_code"]
+    return rows.select(
+        "user_code", F.lit(section).alias("section"),
+        F.to_json(F.struct(*key_cols)).alias("key"),
+        F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("item"))
+
+
+def _paged(items: DataFrame) -> DataFrame:
+    """(user_code, section, page, items): items spread over pages of about PAGE_SIZE.
+
+    A (user, section) with n items gets ceil(n / PAGE_SIZE) pages and each
+    item goes to the page picked by a hash of its key, so no page grows with
+    the data and every page is collected separately.
+    """
+    sized = items.groupBy("user_code", "section").agg(F.count(F.lit(1)).alias("_n"))
     pages = F.greatest(F.ceil(F.col("_n") / F.lit(PAGE_SIZE)), F.lit(1))
-    page = F.pmod(F.xxhash64(*key_cols), pages).cast("int")
-    keyed = items.join(sized, "user_code").select(
-        "user_code", page.alias("page"), F.struct(*[F.col(c) for c in key_cols]).alias("_k"),
-        item.alias("_item"))
-    return (keyed.groupBy("user_code", "page")
-            .agg(F.sort_array(F.collect_list(F.struct("_k", "_item"))).alias("_items"))
-            .select("user_code", F.lit(section).alias("section"), "page",
-                    F.transform("_items", lambda s: s["_item"]).alias("items")))
+    keyed = items.join(sized, ["user_code", "section"]).withColumn(
+        "page", F.pmod(F.xxhash64("key"), pages).cast("int"))
+    return (keyed.groupBy("user_code", "section", "page")
+            .agg(F.sort_array(F.collect_list(F.struct("key", "item"))).alias("_items"))
+            .select("user_code", "section", "page",
+                    F.transform("_items", lambda s: s["item"]).alias("items")))
 
 
 def user_bundle(app_users: DataFrame, salesmen: DataFrame, supervisors: DataFrame,
                 bsms: DataFrame, feed: DataFrame, customers: DataFrame) -> DataFrame:
     """Nested login records: (user_code, role, section, page, items)."""
     u = users(app_users)
-    own = _paged(u.select("user_code", "user_name", "role"), "user", ["user_code"])
-    targets = _paged(team_targets(app_users, salesmen, supervisors, bsms), "targets",
-                     ["section", "source", "line_no"])
+    roles = u.select("user_code", "role")
+    hierarchy = roles.filter(F.col("role").isin(*HIERARCHY_ROLES)).select("user_code")
+    own = _items(u.select("user_code", "user_name", "role"), "user", ["user_code"])
+    targets = _items(team_targets(app_users, salesmen, supervisors, bsms)
+                     .join(hierarchy, "user_code", "left_semi"),
+                     "targets", ["section", "source", "line_no"])
     stored = customer_summary(feed, customers, salesmen)
-    summaries = _paged(summary_lookup(stored, app_users, salesmen, supervisors), "summaries",
-                       ["customer_code", "salesman_code"])
+    summaries = _items(summary_lookup(stored, app_users, salesmen, supervisors)
+                       .join(hierarchy, "user_code", "left_semi"),
+                       "summaries", ["customer_code", "salesman_code"])
     managers = u.filter(F.col("role") == MANAGEMENT).select("user_code")
     everyone = list_users(app_users).withColumnRenamed("user_code", "code")
-    user_list = _paged(fan_out(everyone, managers, "user_code"), "users",
+    user_list = _items(fan_out(everyone, managers, "user_code"), "users",
                        ["code", "user_name", "role"])
-    roles = u.select("user_code", "role")
-    hierarchy = roles.filter(F.col("role").isin(*HIERARCHY_ROLES)).select("user_code")
-    by_role = (targets.join(hierarchy, "user_code", "left_semi")
-               .unionByName(summaries.join(hierarchy, "user_code", "left_semi")))
-    parts = own.unionByName(by_role).unionByName(user_list)
-    return parts.join(roles, "user_code").select("user_code", "role", "section", "page",
-                                                 "items")
+    packed = _paged(own.unionByName(targets).unionByName(summaries).unionByName(user_list))
+    return packed.join(roles, "user_code").select("user_code", "role", "section", "page",
+                                                  "items")
 
 
 def user_login(app_users: DataFrame, salesmen: DataFrame, supervisors: DataFrame,
