@@ -9,10 +9,12 @@ encoded in overlapping chunks and spliced where both chunks provably agree.
 from __future__ import annotations
 
 import os
+import string
 from array import array
 from functools import lru_cache
 
-REMEMBERED_WORDS = 300_000  # in each of two generations; older words are forgotten
+MARKS = string.punctuation.replace("'", "")  # an apostrophe may begin a piece of its own
+REMEMBERED_WORDS = 600_000  # in each of two generations; older words are forgotten
 LONGEST_REMEMBERED = 48
 
 
@@ -70,6 +72,7 @@ class TokenEncoder:
         self.chunk, self.overlap = chunk, overlap
         self.letters = _letters_as_vocabulary()
         self.words = _Words(self)
+        self.marks = lru_cache(maxsize=10_000)(self.plain)
 
     def plain(self, text: str) -> bytes:
         """Ids of a text encoded in one call."""
@@ -80,9 +83,9 @@ class TokenEncoder:
         if word.isalpha():  # a single piece: merge its bytes directly
             piece = (" " + word).encode().decode("latin-1").translate(self.letters)
             return array("I", [t.id for t in self.merge(piece)]).tobytes()
-        stem = word[:-1]
-        if word[-1:] in (".", ",") and stem.isalpha():  # a word and a mark: two pieces
-            return self.words[stem] + self.plain(word[-1])
+        stem = word.rstrip(MARKS)
+        if stem.isalpha():  # a word and marks: two pieces
+            return self.words[stem] + self.marks(word[len(stem):])
         return self.plain(" " + word)
 
     def ids(self, text: str | None) -> bytes:
