@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 # Layouts accepted for a sales day: ISO day, optionally with a midnight time,
 # or day/month/year.
-ISO_DAY = r"^\d{4}-\d{2}-\d{2}( 00:00:00)?$"
-DMY_DAY = r"^\d{2}/\d{2}/\d{4}$"
+ISO_DAY = r"^\d{4}-\d{2}-\d{2}( 00:00:00)?\z"
+DMY_DAY = r"^\d{2}/\d{2}/\d{4}\z"
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # Spreadsheet serial day 0 (serial 1 is 1899-12-31).
 SERIAL_EPOCH = "1899-12-30"
 # Serial numbers accepted as dates lie strictly between these bounds.
@@ -47,7 +48,7 @@ def normalize_date_text(col: Column | str) -> Column:
     Null is treated as ''.
     """
     s = F.coalesce(_c(col), F.lit(""))
-    n = s.try_cast("double")
+    n = F.when(s.rlike(NUMBER), s.try_cast("double"))
     textual = s.rlike(r"\p{L}") | s.rlike(r"^\d{4}-\d{2}-\d{2}")
     serial_day = F.date_add(F.lit(SERIAL_EPOCH).cast("date"), F.floor(n).cast("int"))
     return (
@@ -69,7 +70,7 @@ def normalize_time_text(col: Column | str) -> Column:
     returned unchanged.  Null is treated as ''.
     """
     s = F.coalesce(_c(col), F.lit(""))
-    n = s.try_cast("double")
+    n = F.when(s.rlike(NUMBER), s.try_cast("double"))
     frac = n - F.floor(n)
     minutes = F.floor(frac * F.lit(float(MINUTES_PER_DAY)) + F.lit(0.5))
     clock = F.concat(

@@ -76,8 +76,10 @@ def payload_column() -> F.Column:
                            F.coalesce(F.split_part(p["data_url"], F.lit(","), F.lit(2)),
                                       F.lit("")).alias("content")))
     record = F.struct(
-        F.date_format("submitted_at", "dd MMM yyyy").alias("date"),
-        F.date_format("submitted_at", "HH:mm").alias("time"),
+        F.date_format(F.col("submitted_at").cast("date"), "dd MMM yyyy").alias("date"),
+        # From the parts, which no time zone can shift.
+        F.concat_ws(":", F.lpad(F.hour("submitted_at").cast("string"), 2, "0"),
+                    F.lpad(F.minute("submitted_at").cast("string"), 2, "0")).alias("time"),
         F.col("supervisor").alias("Supervisor"),
         F.col("supervisor_code").alias("SupervisorCode"),
         F.col("customer_name").alias("customerName"),

@@ -8,6 +8,7 @@ table.  Running a loader again with the same input leaves the same tables.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,10 +16,17 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.text import trim_ws
 from fieldlens.operators.quality import dimension_constraint_check
-from fieldlens.operators.sales import staged_lines
+from fieldlens.operators.sales import KEY, staged_lines
 from fieldlens.plans.numbering import number_rows
 from fieldlens.plans.store import Warehouse
-from fieldlens.schemas import MASTER_COLUMNS, SALES_COLUMNS, STORED_SCHEMAS, TEXT_LIMITS
+from fieldlens.schemas import (
+    MASTER_COLUMNS,
+    QUARANTINE_SCHEMA,
+    SALES_COLUMNS,
+    SALES_SCHEMA,
+    STORED_SCHEMAS,
+    TEXT_LIMITS,
+)
 
 SALES, SALES_QUARANTINE, SALES_FILES = "sales", "sales_quarantine", "sales_files"
 FILE_LOG_SCHEMA = "file_name string, loaded_at timestamp"
@@ -33,48 +41,44 @@ class SalesLoad:
     quarantined_rows: int
 
 
-def new_files(feed: DataFrame, wh: Warehouse) -> DataFrame:
-    """Delivered lines of files not yet committed to the sales table."""
-    done = wh.read_log(SALES_FILES, FILE_LOG_SCHEMA).select("file_name").distinct()
-    return feed.join(done, "file_name", "left_anti")
-
-
 def load_sales_files(feed: DataFrame, wh: Warehouse, report: bool = True) -> SalesLoad:
-    """Append every not-yet-committed delivered file to the sales table, once.
+    """Add every delivered line that is not stored yet to the sales table, once.
 
     Lines are de-duplicated per (file_name, line_no), trimmed and checked;
-    bad lines go to the quarantine table with a reason.  Each file is its
-    own partition, written with dynamic partition overwrite, and recorded in
-    the file log only after its data committed - so a rerun, a redelivery or
-    a run resumed after a stop never stores a file twice.  With ``report``
-    the stored and quarantined tables are counted afterwards.
+    bad lines go to the quarantine table with a reason.  What is stored is told
+    by line, looking only at the files that the feed holds, so a file may arrive
+    in parts, in one run or in many, and a redelivery, a rerun or a run resumed
+    after a stop adds nothing twice.  With ``report`` the stored and quarantined
+    tables are counted afterwards.
     """
     spark = wh.spark
-    pending = new_files(feed, wh)
-    staged_path = wh.path(f"_staging/{SALES}")
-    staged = staged_lines(pending)
-    # Stage once so the split into stored and quarantined rows reads a
-    # written table instead of recomputing the de-duplication twice.
-    (staged.repartitionByRange("file_name", "line_no")
-     .write.mode("overwrite").parquet(staged_path))
-    staged = spark.read.parquet(staged_path)
-    good = staged.filter(F.col("reason").isNull()).select(*SALES_COLUMNS)
+    files = feed.select("file_name").distinct()
+    stored = (stored_sales(wh).select(*KEY)
+              .union(quarantined_sales(wh).select(*KEY)).join(files, "file_name", "left_semi"))
+    # Staged under a new name each time: the split into stored and quarantined
+    # rows reads a written table, and a stopped run leaves nothing in the way.
+    staged_path = wh.path(f"_staging/{SALES}-{uuid.uuid4().hex}")
+    (staged_lines(feed).join(stored, KEY, "left_anti").repartitionByRange(*KEY)
+     .write.parquet(staged_path))
+    staged = spark.read.schema(QUARANTINE_SCHEMA).parquet(staged_path)
     bad = staged.filter(F.col("reason").isNotNull())
-    wh.write_files(SALES_QUARANTINE, bad)
-    wh.write_files(SALES, good)
+    wh.append(SALES_QUARANTINE, bad, "file_name")
+    wh.append(SALES, staged.filter(F.col("reason").isNull()).drop("reason"), "file_name")
     batch = staged.select("file_name").distinct().withColumn("loaded_at", F.current_timestamp())
     wh.append(SALES_FILES, batch)
     if not report:
         return SalesLoad(-1, -1, -1)
-    files = batch.count()
-    stored = wh.read_files(SALES).count() if wh.exists(SALES) else 0
-    quarantined = wh.read_files(SALES_QUARANTINE).count() if wh.exists(SALES_QUARANTINE) else 0
-    return SalesLoad(files, stored, quarantined)
+    return SalesLoad(batch.count(), stored_sales(wh).count(), quarantined_sales(wh).count())
 
 
 def stored_sales(wh: Warehouse) -> DataFrame:
     """The stored sales table with its columns in declared order."""
-    return wh.read_files(SALES).select(*SALES_COLUMNS)
+    return wh.read_files(SALES, SALES_SCHEMA).select(*SALES_COLUMNS)
+
+
+def quarantined_sales(wh: Warehouse) -> DataFrame:
+    """Delivered lines that could not be stored, with the reason."""
+    return wh.read_files(SALES_QUARANTINE, QUARANTINE_SCHEMA)
 
 
 # ---------------------------------------------------------------- snapshots
@@ -225,9 +229,11 @@ def load_dimensions(customers: DataFrame, products: DataFrame, wh: Warehouse) ->
 def define_tables(wh: Warehouse, reset: bool = False) -> list[str]:
     """Create every stored snapshot table with its declared schema.
 
-    With ``reset`` existing tables are dropped and recreated empty; the
-    sales table is emptied by starting a fresh file log and partitions.
+    With ``reset`` existing tables are recreated empty, the sales lines, their
+    quarantine and the file log included.
     """
+    for name in (SALES, SALES_QUARANTINE, SALES_FILES) if reset else ():
+        wh.reset_batches(name)
     names = list(STORED_SCHEMAS)
     for name in names:
         wh.define(name, STORED_SCHEMAS[name], reset)

@@ -69,7 +69,7 @@ def summary_upsert(new_lines: DataFrame, customers: DataFrame, salesmen: DataFra
     was.  The merged table is written as a new version and the merged files
     are recorded, so a rerun adds nothing.
     """
-    done = wh.read_log(SUMMARY_FILES, FILE_LOG_SCHEMA).select("file_name").distinct()
+    done = wh.read_files(SUMMARY_FILES, FILE_LOG_SCHEMA).select("file_name").distinct()
     fresh = new_lines.join(done, "file_name", "left_anti")
     delta = summarize_lines(_keyed(fresh))
     old = wh.read(SUMMARY)
@@ -95,10 +95,12 @@ def summary_upsert(new_lines: DataFrame, customers: DataFrame, salesmen: DataFra
 
 def refresh_statistics(wh: Warehouse, database: str = "fieldlens") -> None:
     """Register the stored sales table in the session catalog and refresh its statistics."""
+    if stored_sales(wh).isEmpty():
+        return
     spark = wh.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    table = f"{database}.sales_{hashlib.sha1(wh.root.encode()).hexdigest()[:12]}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{wh.path(SALES)}'")
+    table = f"{database}.sales_{hashlib.sha1(wh.batch_path(SALES).encode()).hexdigest()[:12]}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{wh.batch_path(SALES)}'")
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS")
 

@@ -3,16 +3,13 @@
 Two kinds of stored table are used:
 
 * **snapshot tables** (users, hierarchy, masters, the customer summary) are
-  replaced as a whole.  Each replacement is appended as a new ``version=N``
-  partition and readers take the highest version.  A replacement therefore
-  never overwrites the data it is computed from (the summary merge reads
-  the previous version), and a job stopped mid-write leaves the previous
-  version current, because an append only becomes visible when its job
-  commits.
-* **the sales table** is partitioned by ``file_name``.  Each delivered file
-  is written with dynamic partition overwrite, so writing a file again
-  replaces exactly that file's partition and never stores it twice.  A log
-  table records committed files so reruns and resumed runs skip them.
+  replaced as a whole.  Each replacement is written to a folder ``version=N``
+  of its own, with its schema even when it has no rows, and counts once
+  Spark has marked it complete.  A replacement therefore never overwrites the
+  data it is computed from (the summary merge reads the previous version),
+  and a job stopped mid-write leaves the previous version current.
+* **batch tables** (sales lines and their quarantine, streamed records) grow
+  batch by batch.  Emptying one starts a new folder; nothing is deleted.
 
 The warehouse folder must live on storage every executor can reach; jobs
 place it under the session's ``spark.checkpoint.dir``.
@@ -20,6 +17,7 @@ place it under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,29 +53,26 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _versions(self, name: str, marker: str = "") -> list[int]:
+        """Versions of a snapshot table whose folder, or whose ``marker``, is there."""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(
+            f"{self.path(name)}/{VERSION}=*{marker}")
+        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        return [int(re.search(rf"/{VERSION}=(\d+)", str(f.getPath()))[1]) for f in found or ()]
+
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except Exception as exc:  # a missing path raises an analysis error
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) \
-                    or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return False
-            raise
+        return bool(self.current_version(name))
 
     # ------------------------------------------------------------ snapshots
 
     def current_version(self, name: str) -> int:
-        if not self.exists(name):
-            return 0
-        v = self.spark.read.parquet(self.path(name)).agg(F.max(VERSION)).first()[0]
-        return int(v or 0)
+        """The last complete version of a snapshot table, 0 without one."""
+        return max(self._versions(name, "/_SUCCESS"), default=0)
 
     def replace(self, name: str, df: DataFrame) -> int:
         """Store ``df`` as the new current version of ``name``; returns its number."""
-        version = self.current_version(name) + 1
-        (df.withColumn(VERSION, F.lit(version))
-         .write.mode("append").partitionBy(VERSION).parquet(self.path(name)))
+        version = max(self._versions(name), default=0) + 1
+        df.write.parquet(f"{self.path(name)}/{VERSION}={version}")
         return version
 
     def define(self, name: str, schema: T.StructType, reset: bool = False) -> None:
@@ -97,20 +92,33 @@ class Warehouse:
             raise FileNotFoundError(f"no stored table {name!r} under {self.root}")
         return self.spark.read.parquet(f"{self.path(name)}/{VERSION}={version}")
 
-    # ------------------------------------------------------------ file batches
+    # ------------------------------------------------------------ batch tables
 
-    def write_files(self, name: str, df: DataFrame, partition: str = "file_name") -> None:
-        """Write rows partitioned by ``partition``, replacing only the partitions present."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition).parquet(self.path(name)))
+    def batch_path(self, name: str) -> str:
+        """Where the rows since the last reset of a batch table lie."""
+        return f"{self.path(name)}/since={self.current_version(f'{name}_resets')}"
 
-    def read_files(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def reset_batches(self, name: str) -> None:
+        """Make a batch table empty."""
+        self.replace(f"{name}_resets", self.spark.range(0))
 
-    def append(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.path(name))
+    def has_batches(self, name: str) -> bool:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.batch_path(name))
+        return folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder)
 
-    def read_log(self, name: str, schema: str) -> DataFrame:
-        if self.exists(name):
-            return self.spark.read.parquet(self.path(name))
-        return self.spark.createDataFrame([], schema)
+    def write_files(self, name: str, df: DataFrame, partition: str = "file_name") -> None:
+        """Write rows partitioned by ``partition``, replacing only the partitions present."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition).parquet(self.batch_path(name)))
+
+    def append(self, name: str, df: DataFrame, *partition: str) -> None:
+        df.write.mode("append").partitionBy(*partition).parquet(self.batch_path(name))
+
+    def read_files(self, name: str, schema: str | T.StructType | None = None) -> DataFrame:
+        """A batch table.  With its declared ``schema`` it may have no rows yet, and
+        partition values keep their type whatever they look like."""
+        if schema is None:
+            return self.spark.read.parquet(self.batch_path(name))
+        if not self.has_batches(name):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.batch_path(name))

@@ -67,6 +67,10 @@ SALES_COLUMNS = [
     "supervisor_code", "route_code", "day_date", "sale_date", "ach_cy", "ach_ly",
     "l3s", "l6s", "act_cy", "act_ly",
 ]
+SALES_SCHEMA = T.StructType([
+    T.StructField("sale_date", T.DateType()) if c == "sale_date" else INPUT_SCHEMAS["sales_feed"][c]
+    for c in SALES_COLUMNS])
+QUARANTINE_SCHEMA = T.StructType([*SALES_SCHEMA, T.StructField("reason", T.StringType())])
 SALES_CODES = ["customer_code", "salesman_code", "product_id", "supervisor_code", "route_code"]
 MEASURES = ["ach_cy", "ach_ly", "l3s", "l6s", "act_cy", "act_ly"]
 

@@ -34,7 +34,12 @@ SURVEY_COLUMNS = ["doc_id", "position", "customer_code", "customer_name", "ratin
 
 def _get(record: Column, key: str) -> Column:
     path = "$['" + key.replace("'", "\\'") + "']"
-    return F.try_variant_get(record, path, "string")
+    # JSON numbers with an exponent arrive as doubles; write them out in full.
+    exponent = F.schema_of_variant(F.try_variant_get(record, path, "variant")) == "DOUBLE"
+    plain = F.regexp_replace(F.try_variant_get(record, path, "decimal(38,18)").cast("string"),
+                             r"\.?0*$", "")
+    text = F.try_variant_get(record, path, "string")
+    return F.when(exponent, F.coalesce(plain, text)).otherwise(text)
 
 
 def resolve_alias(record: Column, key: str) -> Column:

@@ -24,7 +24,7 @@ def unseen(batch: DataFrame, wh: Warehouse, table: str, key: str, batch_id: int)
     The stored keys are semi-joined against this batch's keys first, so only
     the few matches travel back to filter the batch.
     """
-    if not wh.exists(table):
+    if not wh.has_batches(table):
         return batch
     stored = (wh.read_files(table).filter(F.col(BATCH) != F.lit(batch_id))
               .select(key).distinct())

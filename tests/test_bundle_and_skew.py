@@ -40,10 +40,8 @@ def test_hot_key_spreads_over_range_partitions(spark):
     df = spark.createDataFrame(rows, "k string, id int")
     numbered = number_rows(df, ["k", "id"], "pos", partitions=8)
     hot = numbered.filter("k = 'HOT'")
-    parts = hot.select(F.spark_partition_id().alias("p")).distinct().count()
     assert hot.count() == 10_000
     spread = (df.repartitionByRange(8, "k", "id").filter("k = 'HOT'")
               .select(F.spark_partition_id().alias("p")).distinct().count())
-    assert spread > 1 and parts >= 1
-    positions = sorted(r.pos for r in hot.collect())
-    assert positions == sorted(positions) and len(set(positions)) == 10_000
+    assert spread > 1
+    assert [r.pos for r in hot.orderBy("id").collect()] == list(range(1, 10_001))

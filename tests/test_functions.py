@@ -20,6 +20,7 @@ from fieldlens.functions import (
     trim_ws,
     yoy_variance,
 )
+from fieldlens.sources.survey_feed import survey_feed_ingest
 
 
 def one_col(spark, values, expr, typ="string"):
@@ -107,3 +108,20 @@ def test_normalize_time_text(spark, raw, expected):
 ])
 def test_parse_sale_date(spark, raw, expected):
     assert one_col(spark, [raw], parse_sale_date) == [expected]
+
+
+def test_dates_and_times_take_whole_values_only(spark):
+    rows = spark.createDataFrame([("2025-01-01\r",), ("2025-01-01\n",), ("NaN",), ("Infinity",),
+                                  ("0.5d",), ("0.5",)], "s string")
+    got = rows.select(parse_sale_date("s"), normalize_time_text("s")).collect()
+    assert [r[0] for r in got] == [None] * 6
+    assert [r[1] for r in got] == ["2025-01-01\r", "2025-01-01\n", "NaN", "Infinity", "0.5d",
+                                   "12:00"]
+
+
+def test_survey_numbers_are_written_out(spark):
+    # A made-up survey document.
+    body = '[{"Time": 5e-05, "Date": 4.6e4, "Salesman": 12.50, "CustomerName": "1e3"}]'
+    row = survey_feed_ingest(
+        spark.createDataFrame([(1, body)], "doc_id long, body string")).first()
+    assert (row.time_raw, row.date_raw, row.customer_name) == ("0.00005", "46000", "1e3")

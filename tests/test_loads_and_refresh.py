@@ -14,6 +14,7 @@ from fieldlens.operators.sales import trimmed_lines
 from fieldlens.plans import loads, refresh
 from fieldlens.plans.store import Warehouse
 from fieldlens.sources.tables import Tables
+from fieldlens.streaming.sales_files import run_sales_stream
 
 from compare import assert_same_rows
 from conftest import data_dir
@@ -46,7 +47,7 @@ def test_sales_load_is_idempotent_and_ignores_redelivery(spark):
     assert_same_rows(full.collect(), expected.collect())
     assert full.count() == full.select("file_name", "line_no").distinct().count()
     assert first.files == len(half) and len(once) < full.count()
-    quarantine = wh.read_files(loads.SALES_QUARANTINE)
+    quarantine = loads.quarantined_sales(wh)
     assert quarantine.filter(F.col("reason").isNull()).count() == 0
     raw_bad = feed.filter(F.col("customer_code").isNull() | F.col("salesman_code").isNull()
                           | F.col("product_id").isNull()).select("file_name", "line_no").distinct()
@@ -171,3 +172,49 @@ def test_summaries_for_one_user_match_the_lookup(spark, scale):
         mine = summary.summaries_for_user(t.sales_feed, t.customers, t.salesmen, bridge, code, "bsm")
         want = lookup.filter(F.col("user_code") == code).drop("user_code")
         assert_same_rows(mine.select(*want.columns).collect(), want.collect())
+
+
+def test_a_file_may_arrive_in_parts(spark):
+    feed = Tables(spark, data_dir(SMALL)).sales_feed
+    name = feed.groupBy("file_name").count().orderBy(F.desc("count"), "file_name").first()[0]
+    whole = feed.filter(F.col("file_name") == name)
+    at_once, in_parts = fresh_warehouse(spark), fresh_warehouse(spark)
+    loads.load_sales_files(whole, at_once)
+    for part in (0, 1, 2, 1):
+        loads.load_sales_files(whole.filter(F.col("line_no") % 3 == part), in_parts)
+    assert_same_rows(loads.stored_sales(in_parts).collect(), loads.stored_sales(at_once).collect())
+
+
+def test_a_stream_takes_a_file_in_parts(spark):
+    feed = Tables(spark, data_dir(SMALL)).sales_feed
+    name = feed.agg(F.min("file_name")).first()[0]
+    whole = feed.filter(F.col("file_name") == name)
+    wh = fresh_warehouse(spark)
+    whole.repartition(3).write.parquet(wh.path("landing"))
+    stored = run_sales_stream(spark, wh.path("landing"), wh)
+    kept = whole.dropna(subset=["customer_code", "salesman_code", "product_id"])
+    assert stored.count() == kept.select("file_name", "line_no").distinct().count()
+
+
+def test_empty_inputs_replace_what_was_stored(spark):
+    t = Tables(spark, data_dir(SMALL))
+    wh = fresh_warehouse(spark)
+    loads.define_tables(wh, reset=True)
+    loads.load_users(t.app_users, wh)
+    loads.load_sales_files(t.sales_feed.limit(50), wh)
+    assert loads.stored_sales(wh).count() > 0
+    assert loads.load_users(t.app_users.limit(0), wh) == 0
+    assert loads.load_master(t.master_extract.limit(0), wh) == 0
+    assert loads.replace_snapshots({"salesmen": t.salesmen.limit(0)}, wh) == {"salesmen": 0}
+    loads.define_tables(wh, reset=True)
+    assert loads.stored_sales(wh).count() == 0
+    assert loads.load_sales_files(t.sales_feed.limit(0), wh).stored_rows == 0
+    report = dict(refresh.daily_refresh(t.sales_feed.limit(0), *(
+        getattr(t, n).limit(0) for n in ("salesmen", "supervisors", "bsms", "customers",
+                                         "products")), wh, "2026-07-01 06:00:00").collect())
+    assert set(report.values()) == {0}
+
+
+def test_upsert_from_before_the_first_file(spark):
+    merged = jobs.summary_upsert(spark, data_dir(SMALL), "2000-01-01 00:00:00")
+    assert_same_rows(merged.collect(), jobs.customer_summary(spark, data_dir(SMALL)).collect())

@@ -165,4 +165,5 @@ def test_history_counts_and_normalized_values(spark, scale):
     norm = ops.survey_date_time_normalize(rows).collect()
     assert len(norm) == rows.count()
     for r in norm:
-        assert r.visit_time == "" or re.match(r"^\d{1,2}:\d{2}", r.visit_time) or r.visit_time
+        assert not re.fullmatch(r"0?\.\d+", r.visit_time)  # no day fraction is left
+        assert not re.fullmatch(r"\d{1,2}:\d{2}:00", r.visit_time)
