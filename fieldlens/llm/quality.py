@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.llm.tables import stage
-from fieldlens.llm.words import BASE, mix, word_hashes
+from fieldlens.llm.words import BASE, in_parts, mix, word_hashes
 from fieldlens.plans.numbering import number_rows
 
 BUCKETS = 1 << 17
@@ -55,7 +55,7 @@ def count_ngrams(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         good, whole = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
-        for batch in batches:
+        for batch in (b.iloc[part] for b in batches for part in in_parts(len(b))):
             bucket, doc = ngrams(list(batch["text"]))
             whole += np.bincount(bucket, minlength=BUCKETS)
             good += np.bincount(bucket[batch["good"].to_numpy(bool)[doc]], minlength=BUCKETS)
@@ -76,10 +76,13 @@ def log_weight(ratios: np.ndarray):
 
     @F.pandas_udf("double")
     def weighed(texts: pd.Series) -> pd.Series:
-        bucket, doc = ngrams(list(texts))
-        n = np.bincount(doc, minlength=len(texts))
-        total = np.bincount(doc, ratios[bucket], len(texts))
-        return pd.Series(np.where(n > 0, LENGTH * total / np.maximum(n, 1), NO_WORDS))
+        out = np.full(len(texts), NO_WORDS)
+        for part in in_parts(len(texts)):
+            bucket, doc = ngrams(list(texts.iloc[part]))
+            n = np.bincount(doc, minlength=len(out[part]))
+            total = np.bincount(doc, ratios[bucket], len(n))
+            out[part] = np.where(n > 0, LENGTH * total / np.maximum(n, 1), NO_WORDS)
+        return pd.Series(out)
 
     return weighed
 

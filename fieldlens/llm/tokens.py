@@ -14,7 +14,7 @@ from array import array
 from functools import lru_cache
 
 MARKS = string.punctuation.replace("'", "")  # an apostrophe may begin a piece of its own
-REMEMBERED_WORDS = 600_000  # in each of two generations; older words are forgotten
+REMEMBERED_WORDS = 400_000  # in each of two generations; older words are forgotten
 LONGEST_REMEMBERED = 48
 
 

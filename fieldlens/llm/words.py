@@ -8,12 +8,18 @@ not depend on Python objects.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 19
+TEXTS_AT_ONCE = 500
+
+
+def in_parts(rows: int, size: int = TEXTS_AT_ONCE) -> Iterator[slice]:
+    """Slices of a batch, so that what is made for its texts stays small."""
+    return (slice(i, i + size) for i in range(0, rows, size))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
