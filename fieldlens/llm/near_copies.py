@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldlens.llm.tables import components, stage
-from fieldlens.llm.words import BASE, mix, shingles, word_hashes
+from fieldlens.llm.words import BASE, in_parts, mix, shingles, word_hashes
 
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 26, 5  # a pair of similarity 0.8 shares a band with 99.997 %
 CENTRES = 4
-DOCUMENTS_AT_ONCE = 500
+HASHED_IDS = 1 << 26
 
 
 def sketches(texts: list[str | None], registers: int = BANDS * ROWS) -> np.ndarray:
@@ -57,8 +57,7 @@ def sketch(documents: DataFrame) -> DataFrame:
 
     def made(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for i in range(0, len(batch), DOCUMENTS_AT_ONCE):
-                part = batch.iloc[i:i + DOCUMENTS_AT_ONCE]
+            for part in (batch.iloc[p] for p in in_parts(len(batch))):
                 texts = list(part["text"])
                 words, first = word_hashes(texts)
                 total = np.zeros((2, len(texts)), np.uint64)
@@ -102,19 +101,42 @@ def candidates(rows: DataFrame) -> DataFrame:
 
 def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     """Jaccard similarity of the shingle sets of two columns of texts."""
-    texts = list({*left, *right})
-    value, doc = shingles(*word_hashes(texts), WORDS)
-    edges = np.searchsorted(doc, np.arange(len(texts) + 1))
-    sets = {t: np.unique(value[a:b])
-            for t, a, b in zip(texts, edges[:-1], edges[1:], strict=True)}
     out = []
-    for a, b in zip(left, right, strict=True):
-        x, y = sets[a], sets[b]
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        out.append(both / max(len(x) + len(y) - both, 1))
+    for part in in_parts(len(left)):
+        pairs = list(zip(left.iloc[part], right.iloc[part], strict=True))
+        texts = list({t for pair in pairs for t in pair})
+        value, doc = shingles(*word_hashes(texts), WORDS)
+        edges = np.searchsorted(doc, np.arange(len(texts) + 1))
+        sets = {t: np.unique(value[a:b])
+                for t, a, b in zip(texts, edges[:-1], edges[1:], strict=True)}
+        for x, y in ((sets[a], sets[b]) for a, b in pairs):
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            out.append(both / max(len(x) + len(y) - both, 1))
     return pd.Series(out, dtype="float64")
 
 
+def among(ids: DataFrame):
+    """A column function: false for most values that ``ids``, a table of one column, lacks.
+
+    It holds one bit for each hash, 8 MB at most however many ids there are,
+    so that most rows a join would drop need not be shuffled for it.
+    """
+    place = F.pmod(F.xxhash64(ids.columns[0]), F.lit(HASHED_IDS)) + 1
+    bits = np.zeros(HASHED_IDS // 8, np.uint8)
+    for row in (ids.select(place.alias("_p")).groupBy(F.bitmap_bucket_number("_p").alias("part"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_p")).alias("bits")).collect()):
+        start = (row["part"] - 1) * len(row["bits"])
+        bits[start:start + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
+    shared = ids.sparkSession.sparkContext.broadcast(bits)
+
+    @F.pandas_udf("boolean")
+    def there(places: pd.Series) -> pd.Series:
+        at = places.to_numpy(np.int64)
+        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return lambda value: there(F.pmod(F.xxhash64(value), F.lit(HASHED_IDS)))
+
+
 def near_copies(documents: DataFrame) -> DataFrame:
     """(doc_id, class_id, kept), one row per document.
 
@@ -129,8 +151,9 @@ def near_copies(documents: DataFrame) -> DataFrame:
         F.min("doc_id").alias("first"))
     chosen = rows.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     pairs = stage(candidates(chosen.dropDuplicates(["doc_id"])), "pairs")
-    texts = documents.select(F.col("doc_id").cast("long").alias("_doc"), "text").join(
-        pairs.select(F.explode(F.array("a", "b")).alias("_doc")).distinct(), "_doc", "left_semi")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("_doc")).distinct()
+    texts = (documents.select(F.col("doc_id").cast("long").alias("_doc"), "text")
+             .where(among(paired)("_doc")).join(paired, "_doc", "left_semi"))
     texts = stage(texts.dropDuplicates(["_doc"]), "texts")
     alike = F.pandas_udf(similarity, "double")
     links = (pairs.join(texts.select(F.col("_doc").alias("a"), F.col("text").alias("_left")), "a")
