@@ -5,10 +5,9 @@ A file-source stream picks them up oldest first, ``max_files`` at a time,
 and every micro-batch goes through the same loader as the daily batch job
 (:func:`fieldlens.plans.loads.load_sales_files`):
 
-* each delivered sales file is its own ``file_name`` partition of the sales
-  table, written with dynamic partition overwrite, so replaying a
-  micro-batch rewrites the same partitions instead of adding rows;
-* the committed-file log makes a redelivery, even days later, add nothing;
+* lines already stored are told by file and line number, so a replayed
+  micro-batch or a redelivery, even days later, adds nothing, and a file
+  whose parts arrive in several micro-batches is stored whole;
 * the stream's checkpoint records which landing files were consumed, so a
   restarted stream resumes after the last committed micro-batch.
 
