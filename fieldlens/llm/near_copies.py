@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldlens.llm.tables import components, stage
@@ -79,24 +79,68 @@ def sketch(documents: DataFrame) -> DataFrame:
         made, "doc_id long, content string, bands array<long>")
 
 
-def candidates(rows: DataFrame) -> DataFrame:
-    """(a, b): documents that share a band, each with the band's most central ones.
-
-    A band's few members are compared among each other.  Of a large band, the
-    ``CENTRES`` documents that share most bands with others stand for it, as
-    the text that many copies derive from does; a document meets different
-    ones in its other bands.
-    """
+def band_members(rows: DataFrame) -> DataFrame:
+    """(band, doc_id, count): the bands that two or more documents share."""
     keys = stage(rows.select("doc_id", F.explode("bands").alias("band")), "bands")
     shared = keys.groupBy("band").count().where("count > 1")
-    members = stage(keys.join(shared, "band"), "bands")
+    return stage(keys.join(shared, "band"), "bands")
+
+
+def band_centres(members: DataFrame) -> DataFrame:
+    """(band, centre, place): the documents of each band that share most bands with others.
+
+    The text that many copies derive from is such a one.
+    """
     central = members.groupBy("doc_id").agg(F.sum("count").alias("_share"))
     best = Window.partitionBy("band").orderBy(F.desc("_share"), "doc_id")
-    centres = (members.join(central, "doc_id").withColumn("_n", F.row_number().over(best))
-               .where(F.col("_n") <= CENTRES).select("band", F.col("doc_id").alias("b")))
-    return (members.select("band", F.col("doc_id").alias("a")).join(centres, "band")
-            .where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-            .distinct())
+    return (members.join(central, "doc_id").withColumn("place", F.row_number().over(best))
+            .where(F.col("place") <= CENTRES)
+            .select("band", F.col("doc_id").alias("centre"), "place"))
+
+
+def ordered(a: str, b: str) -> list[Column]:
+    """Two documents as a pair (a, b), the larger id first."""
+    return [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
+
+
+def candidates(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """(a, b): each document with the centres of its bands.
+
+    These are all pairs of a band of up to ``CENTRES`` + 1 documents; what
+    they leave open in larger ones is up to ``open_pairs``.
+    """
+    return (members.join(centres, "band").where("doc_id <> centre")
+            .select(*ordered("doc_id", "centre")).distinct())
+
+
+def open_pairs(members: DataFrame, centres: DataFrame, compared: DataFrame,
+               classes: DataFrame) -> DataFrame:
+    """(a, b): pairs that share a band, are not compared yet and could still join two classes.
+
+    Most bands lie within one class and need nothing more.  In the others,
+    distance (1 - similarity) obeys the triangle inequality: two documents
+    whose distances from the band's first centre differ by more than a link
+    spans are not alike, so only neighbouring rings around it meet.
+    """
+    spans = 1 - SIMILARITY + 1e-9
+    large = members.where(F.col("count") > CENTRES + 1).join(
+        classes.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").select(
+        "band", "doc_id", F.coalesce("component", "doc_id").alias("class"))
+    split = large.groupBy("band").agg(F.min("class").alias("_low"), F.max("class").alias("_high"))
+    split = split.where("_low < _high").select("band")
+    first = centres.where("place = 1").select("band", "centre")
+    placed = large.join(split, "band").join(first, "band").select(
+        "band", "doc_id", "class", *ordered("doc_id", "centre"))
+    ring = stage(placed.join(compared, ["a", "b"], "left").select(
+        "band", "doc_id", "class", F.coalesce(1 - F.col("alike"), F.lit(0.0)).alias("far"))
+        .withColumn("ring", F.floor(F.col("far") / spans)), "rings")
+    other = ring.select("band", F.col("doc_id").alias("_doc"), F.col("class").alias("_class"),
+                        F.col("far").alias("_far"),
+                        F.explode(F.expr("sequence(ring - 1, ring + 1)")).alias("ring"))
+    return (ring.join(other, ["band", "ring"])
+            .where((F.col("class") < F.col("_class")) & (F.abs(F.col("far") - F.col("_far")) <= spans))
+            .select(*ordered("doc_id", "_doc")).distinct()
+            .join(compared, ["a", "b"], "left_anti"))
 
 
 def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -115,6 +159,14 @@ def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
+def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """(a, b, alike): the similarity of the texts of every pair."""
+    alike = F.pandas_udf(similarity, "double")
+    return (pairs.join(texts.select(F.col("_doc").alias("a"), F.col("text").alias("_left")), "a")
+            .join(texts.select(F.col("_doc").alias("b"), F.col("text").alias("_right")), "b")
+            .select("a", "b", alike("_left", "_right").alias("alike")))
+
+
 def among(ids: DataFrame):
     """A column function: false for most values that ``ids``, a table of one column, lacks.
 
@@ -150,16 +202,21 @@ def near_copies(documents: DataFrame) -> DataFrame:
     same = rows.where("content is not null").groupBy("content").agg(
         F.min("doc_id").alias("first"))
     chosen = rows.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    pairs = stage(candidates(chosen.dropDuplicates(["doc_id"])), "pairs")
+    members = band_members(chosen.dropDuplicates(["doc_id"]))
+    centres = stage(band_centres(members), "centres")
+    pairs = stage(candidates(members, centres), "pairs")
     paired = pairs.select(F.explode(F.array("a", "b")).alias("_doc")).distinct()
     texts = (documents.select(F.col("doc_id").cast("long").alias("_doc"), "text")
              .where(among(paired)("_doc")).join(paired, "_doc", "left_semi"))
     texts = stage(texts.dropDuplicates(["_doc"]), "texts")
-    alike = F.pandas_udf(similarity, "double")
-    links = (pairs.join(texts.select(F.col("_doc").alias("a"), F.col("text").alias("_left")), "a")
-             .join(texts.select(F.col("_doc").alias("b"), F.col("text").alias("_right")), "b")
-             .where(alike("_left", "_right") >= SIMILARITY).select("a", "b"))
-    classes = components(links).select(F.col("node").alias("first"), "component")
+    compared = stage(compare(pairs, texts), "compared")
+    links = compared.where(F.col("alike") >= SIMILARITY)
+    found = components(links)
+    more = stage(compare(open_pairs(members, centres, compared, found), texts)
+                 .where(F.col("alike") >= SIMILARITY), "links")
+    if not more.isEmpty():
+        found = components(links.union(more))
+    classes = found.select(F.col("node").alias("first"), "component")
     return (rows.select("doc_id", "content").join(same, "content", "left")
             .withColumn("first", F.coalesce("first", "doc_id")).join(classes, "first", "left")
             .groupBy("doc_id").agg(F.min(F.coalesce("component", "first")).alias("class_id"))
