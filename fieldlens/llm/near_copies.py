@@ -113,33 +113,56 @@ def candidates(members: DataFrame, centres: DataFrame) -> DataFrame:
             .select(*ordered("doc_id", "centre")).distinct())
 
 
+def shingle_counts(texts: DataFrame) -> DataFrame:
+    """(doc_id, size, common): a text's distinct shingles, and those another text has too."""
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in (b.iloc[part] for b in batches for part in in_parts(len(b))):
+            value, doc = shingles(*word_hashes(list(batch["text"])), WORDS)
+            ids = batch["_doc"].to_numpy()[doc]
+            yield pd.DataFrame({"doc_id": ids, "shingle": value.view(np.int64)}).drop_duplicates()
+
+    each = texts.select("_doc", "text").mapInPandas(listed, "doc_id long, shingle long")
+    # Shingles of one text only are counted by their owner, so a frequent one is never a join key.
+    owned = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("_n"), F.min("doc_id").alias("doc_id"))
+    alone = owned.where("_n = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("_alone"))
+    return (each.groupBy("doc_id").agg(F.count(F.lit(1)).alias("size")).join(alone, "doc_id", "left")
+            .select("doc_id", "size", (F.col("size") - F.coalesce("_alone", F.lit(0))).alias("common")))
+
+
 def open_pairs(members: DataFrame, centres: DataFrame, compared: DataFrame,
-               classes: DataFrame) -> DataFrame:
+               classes: DataFrame, texts: DataFrame) -> DataFrame:
     """(a, b): pairs that share a band, are not compared yet and could still join two classes.
 
-    Most bands lie within one class and need nothing more.  In the others,
-    distance (1 - similarity) obeys the triangle inequality: two documents
-    whose distances from the band's first centre differ by more than a link
-    spans are not alike, so only neighbouring rings around it meet.
+    Most bands lie within one class and need nothing more.  In the others, two
+    bounds rule out pairs without losing a link.  Distance (1 - similarity)
+    obeys the triangle inequality, so only documents at about the same
+    distance from the band's first centre can be alike.  And two texts have no
+    more shingles in common than either shares with any text at all.
     """
     spans = 1 - SIMILARITY + 1e-9
     large = members.where(F.col("count") > CENTRES + 1).join(
         classes.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").select(
         "band", "doc_id", F.coalesce("component", "doc_id").alias("class"))
     split = large.groupBy("band").agg(F.min("class").alias("_low"), F.max("class").alias("_high"))
-    split = split.where("_low < _high").select("band")
-    first = centres.where("place = 1").select("band", "centre")
-    placed = large.join(split, "band").join(first, "band").select(
+    large = stage(large.join(split.where("_low < _high").select("band"), "band"), "split")
+    there = large.select(F.col("doc_id").alias("_doc")).distinct()
+    counts = shingle_counts(texts.join(there, "_doc", "left_semi")).where(
+        F.col("common") >= SIMILARITY * F.col("size") - 1e-6)
+    placed = large.join(centres.where("place = 1").select("band", "centre"), "band").select(
         "band", "doc_id", "class", *ordered("doc_id", "centre"))
-    ring = stage(placed.join(compared, ["a", "b"], "left").select(
-        "band", "doc_id", "class", F.coalesce(1 - F.col("alike"), F.lit(0.0)).alias("far"))
+    ring = stage(placed.join(compared, ["a", "b"], "left").join(counts, "doc_id").select(
+        "band", "doc_id", "class", "size", "common",
+        F.coalesce(1 - F.col("alike"), F.lit(0.0)).alias("far"))
         .withColumn("ring", F.floor(F.col("far") / spans)), "rings")
-    other = ring.select("band", F.col("doc_id").alias("_doc"), F.col("class").alias("_class"),
-                        F.col("far").alias("_far"),
-                        F.explode(F.expr("sequence(ring - 1, ring + 1)")).alias("ring"))
+    other = ring.select("band", F.explode(F.expr("sequence(ring - 1, ring + 1)")).alias("ring"),
+                        *(F.col(c).alias(f"_{c}") for c in ("doc_id", "class", "size", "common", "far")))
+    least = SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("_size")) - 1e-6
     return (ring.join(other, ["band", "ring"])
-            .where((F.col("class") < F.col("_class")) & (F.abs(F.col("far") - F.col("_far")) <= spans))
-            .select(*ordered("doc_id", "_doc")).distinct()
+            .where((F.col("class") < F.col("_class"))
+                   & (F.abs(F.col("far") - F.col("_far")) <= spans)
+                   & (F.least("common", "_common") >= least))
+            .select(*ordered("doc_id", "_doc_id")).distinct()
             .join(compared, ["a", "b"], "left_anti"))
 
 
@@ -212,7 +235,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
     compared = stage(compare(pairs, texts), "compared")
     links = compared.where(F.col("alike") >= SIMILARITY)
     found = components(links)
-    more = stage(compare(open_pairs(members, centres, compared, found), texts)
+    more = stage(compare(open_pairs(members, centres, compared, found, texts), texts)
                  .where(F.col("alike") >= SIMILARITY), "links")
     if not more.isEmpty():
         found = components(links.union(more))
