@@ -223,7 +223,8 @@ def approx_scope_customers(feed: DataFrame, app_users: DataFrame, salesmen: Data
     u = users(app_users)
     bridge = org_bridge(u, salesmen, supervisors)
     scoped = visible_rows(grains, u, bridge, include_management=False).select("user_code", "sk")
-    everything = grains.agg(F.hll_union_agg("sk").alias("sk")).filter(F.col("sk").isNotNull())
+    everything = (grains.agg(F.hll_union_agg("sk").alias("sk"), F.count(F.lit(1)).alias("grains"))
+                  .filter("grains > 0").select("sk"))
     managers = u.filter(F.col("role") == MANAGEMENT).select("user_code")
     all_rows = scoped.unionByName(fan_out(everything, managers, "user_code"))
     return (all_rows.groupBy("user_code")

@@ -20,6 +20,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -114,13 +115,18 @@ def _cell_text(c: ET.Element, strings: list[str], date_styles: set[int]) -> str
 
 
 def _sheet_rows(xml: bytes, strings: list[str], date_styles: set[int]):
+    """(row number, cells); rows and cells without a reference follow the one before them."""
     root = ET.fromstring(xml)
+    row_no = 0
     for row in root.findall("m:sheetData/m:row", NS):
+        row_no = int(row.get("r", row_no + 1))
         cells: dict[int, str | None] = {}
+        column = 0
         for c in row.findall("m:c", NS):
-            cells[_col_index(c.get("r"))] = _cell_text(c, strings, date_styles)
+            column = _col_index(c.get("r")) if c.get("r") else column + 1
+            cells[column] = _cell_text(c, strings, date_styles)
         width = max(cells) if cells else 0
-        yield int(row.get("r")), [cells.get(i) for i in range(1, width + 1)]
+        yield row_no, [cells.get(i) for i in range(1, width + 1)]
 
 
 def parse_workbook(name: str, content: bytes, sheet: str | None = None) -> list[tuple]:
@@ -138,7 +144,8 @@ def parse_workbook(name: str, content: bytes, sheet: str | None = None) -> list[
                 return reject("sheet_not_found")
             no, (sheet_name, path) = picked[0]
             rows = list(_sheet_rows(zf.read(path), _shared_strings(zf), _date_styles(zf)))
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError):
+    except (zipfile.BadZipFile, zlib.error, ET.ParseError, LookupError, ValueError, TypeError,
+            OverflowError, RuntimeError):  # RuntimeError: encrypted
         return reject("unreadable")
     if not rows:
         return reject("empty_sheet")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldlens import jobs
+from fieldlens.operators.summary import approx_scope_customers
 from fieldlens.operators import detail, summary
 from fieldlens.operators.sales import trimmed_lines
 from fieldlens.plans import loads, refresh
@@ -114,6 +115,12 @@ def test_approx_scope_customers_within_bounds(spark, scale):
             assert abs(est[user] - n) <= 0.05 * n, (user, est[user], n)
 
 
+def test_no_lines_give_no_customer_estimates(spark):
+    t = Tables(spark, data_dir(SMALL))
+    got = approx_scope_customers(t.sales_feed.limit(0), t.app_users, t.salesmen, t.supervisors)
+    assert got.count() == 0
+
+
 def test_drilldown_rejects_blank_or_unknown_user(spark):
     folder = data_dir(SMALL)
     with pytest.raises(ValueError):

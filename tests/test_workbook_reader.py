@@ -58,3 +58,15 @@ def test_named_sheet_and_rejections():
     assert parse_workbook("u.xlsx", b"not a zip")[0][-1] == "unreadable"
     named = parse_workbook("u.xlsx", data, sheet="A")
     assert named == [("u.xlsx", "A", 1, 1, ["x"], None)]
+
+
+def test_cells_without_references_follow_each_other():
+    sheet = ('<row><c t="s"><v>0</v></c><c><v>2</v></c></row>'
+             '<row r="5"><c r="B5"><v>3</v></c><c><v>4</v></c></row><row><c><v>5</v></c></row>')
+    rows = parse_workbook("u.xlsx", workbook({"A": sheet}, ["x"]))
+    assert [r[3:5] for r in rows] == [(1, ["x", "2"]), (5, [None, "3", "4"]), (6, ["5"])]
+
+
+def test_a_missing_shared_string_makes_a_workbook_unreadable():
+    data = workbook({"A": '<row r="1"><c r="A1" t="s"><v>7</v></c></row>'}, ["x"])
+    assert parse_workbook("u.xlsx", data)[0][-1] == "unreadable"
