@@ -13,7 +13,7 @@ at LF (a CR inside a quoted value stays part of it; a CR right before the
 LF is dropped).  Records must not span lines.
 
 The header (line 1) is skipped.  A line whose field count differs from the
-schema is kept with a ``reason`` instead of being parsed into wrong columns.
+schema, or that holds a value its column cannot take, is kept with a ``reason``.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ SALES_DAILY_FIELDS = ["customer_code", "salesman_code", "product_id", "superviso
                       "route_code", "day_date", "ach_cy", "ach_ly", "act_cy", "act_ly"]
 # Doubled quotes escape a quote.  An unquoted empty field is null and a quoted
 # empty field ("") is the empty string; the NUL null marker keeps the two apart.
-CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "nullValue": "\u0000"}
+CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "nullValue": "\u0000",
+               "columnNameOfCorruptRecord": "_unread"}
 # A comma outside double quotes (quotes are doubled inside quoted fields).
 FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
@@ -57,10 +58,11 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def parse_records(lines: DataFrame, fields: list[str], schema: T.StructType) -> DataFrame:
     """Parse CSV text lines into ``fields`` (by position) typed as in ``schema``."""
     types = {f.name: f.dataType for f in schema.fields}
-    ddl = ", ".join(f"`{f}` {types[f].simpleString()}" for f in fields)
+    ddl = ", ".join(f"`{f}` {types[f].simpleString()}" for f in fields) + ", `_unread` string"
     n_fields = F.size(F.split(F.col("value"), FIELD_SPLIT))
     parsed = lines.withColumn("_r", F.from_csv(F.col("value"), ddl, CSV_OPTIONS))
-    reason = F.when(n_fields != len(fields), F.lit(f"expected {len(fields)} fields"))
+    reason = F.when(n_fields != len(fields), F.lit(f"expected {len(fields)} fields")).when(
+        F.col("_r._unread").isNotNull(), F.lit("unreadable value"))
     return parsed.select("file_name", "line_no", *[F.col(f"_r.{f}").alias(f) for f in fields],
                          reason.alias("reason"))
 

@@ -59,6 +59,18 @@ def test_sales_files_round_trip(spark):
     assert actual == sorted(expected)
 
 
+def test_unreadable_amounts_and_missing_fields_have_a_reason(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(os.path.join(folder, "sales_daily_1.csv"), "w") as f:
+        # Made-up lines: a good one, a damaged amount, an empty amount, a missing field.
+        f.write("header\nC,S,P,V,R,2025-01-01,1.5,2,3,4\nC,S,P,V,R,2025-01-01,12x.5,2,3,4\n"
+                "C,S,P,V,R,2025-01-01,,2,3,4\nC,S,P,V,R,2025-01-01,1,2,3\n")
+    got = {r["line_no"]: (r["customer_code"], r["reason"])
+           for r in read_sales_files(spark, folder).collect()}
+    assert got == {2: ("C", None), 3: ("C", "unreadable value"), 4: ("C", None),
+                   5: ("C", "expected 10 fields")}
+
+
 def test_line_numbers_across_splits(spark):
     folder = tempfile.mkdtemp(prefix="lines-")
     with open(os.path.join(folder, "big.txt"), "w") as f:
