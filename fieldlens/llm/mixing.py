@@ -1,17 +1,21 @@
 """Interleaving sources of documents to target weights.
 
-Each source's documents form blocks.  The i-th block of a source with weight w
-may start at slot i/w and must be placed before slot (i+1)/w; the earliest
-deadline goes first.  No source is then ever a whole block ahead of or behind
-its share.  Weights are rounded to a period, after which the schedule repeats,
-so only one period is worked out and every document finds its slot from its
-rank within its source.
+Each source's documents form runs of half a block.  Sources are joined in
+pairs, the two lightest first, until one tree holds them all.  Where two sides
+meet, run i of a side with share p of the pair takes turn (i + 1/2) / p, rounded
+down for one side and up for the other, which fills every turn once.  So each
+document finds its slot from its rank within its source and the exact weights,
+however many came before.  A pair adds at most half a run of deviation, scaled
+by the source's share of the pair; as shares shrink at least like Fibonacci
+numbers on the way up, a source is never 1.7 runs off, so less than a block.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Mapping
+from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,39 +23,31 @@ from pyspark.sql import functions as F
 from fieldlens.llm.tables import rank_within
 
 BLOCK = 16
-PERIOD = 1000
 DAMPING = 0.5
+WHOLE = 10 ** 17  # weights count in such parts, finer than a double tells them apart
+TURNS = ("source string, weight decimal(18,0), total decimal(18,0), "
+         "path array<struct<whole: decimal(18,0), twice: decimal(18,0), less: int>>")
 
 
-def quotas(weights: Mapping[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
-    """Blocks of each source in one period: at least one, else by largest remainder."""
-    total = sum(weights.values())
+def turns(weights: Mapping[str | None, float]) -> list[tuple]:
+    """Rows of ``TURNS``: each source's weight and its pairs, innermost first."""
     if any(w <= 0 for w in weights.values()):
         raise ValueError("weights must be positive")
-    period = max(period, len(weights))
-    exact = {s: w / total * period for s, w in weights.items()}
-    given = {s: max(1, int(x)) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))
-    for s in by_rest[:max(0, period - sum(given.values()))]:
-        given[s] += 1
-    return given
-
-
-def schedule(blocks: Mapping[str | None, int]) -> list[tuple[str | None, int, int, int, int]]:
-    """One period: (source, block, slot, release, deadline), earliest deadline first."""
-    period = sum(blocks.values())
-    coming = sorted((k * period // q, -(-(k + 1) * period // q), str(s), k, s)
-                    for s, q in blocks.items() for k in range(q))
-    ready: list[tuple] = []
-    out, nxt = [], 0
-    for slot in range(period):
-        while nxt < period and coming[nxt][0] <= slot:
-            release, deadline, name, k, s = coming[nxt]
-            heapq.heappush(ready, (deadline, name, k, release, nxt))
-            nxt += 1
-        deadline, _, k, release, which = heapq.heappop(ready)
-        out.append((coming[which][4], k, slot, release, deadline))
-    return out
+    total = sum(map(Fraction, weights.values()))
+    parts = {s: max(1, round(Fraction(w) / total * WHOLE)) for s, w in weights.items()}
+    paths: dict[str | None, list[tuple]] = {s: [] for s in parts}
+    sides = [(w, i, [s]) for i, (s, w) in enumerate(
+        sorted(parts.items(), key=lambda x: (x[0] is not None, x[0] or "")))]
+    heapq.heapify(sides)
+    for i in range(len(parts), 2 * len(parts) - 1):
+        pair = [heapq.heappop(sides), heapq.heappop(sides)]
+        whole = pair[0][0] + pair[1][0]
+        for less, (own, _, sources) in enumerate(pair):
+            for s in sources:
+                paths[s].append((Decimal(whole), Decimal(2 * own), less))
+        heapq.heappush(sides, (whole, i, pair[0][2] + pair[1][2]))
+    every = Decimal(sum(parts.values()))
+    return [(s, Decimal(w), every, paths[s]) for s, w in parts.items()]
 
 
 def damped_weights(documents: DataFrame, damping: float = DAMPING) -> dict[str | None, float]:
@@ -72,48 +68,55 @@ def mix(documents: DataFrame, weights: Mapping[str | None, float] | None = None,
 
     Reading the documents by ``position`` gives every prefix the target
     weights, to less than one block per source, as long as all sources last;
-    then the others go on in their proportions.  Positions rise but may leave
-    gaps.  Within a source the order is that of a hash of doc_id.  ``weights``
-    must name every source, null included; by default they come from the
-    sources' sizes.  Repeated rows share one position.  An empty table gives
-    an empty result.
+    then the others go on in their proportions.  A slot holds a run of half a
+    block.  Before slot ``release`` the run would put its source a whole block
+    ahead, from ``deadline`` on a whole block behind.  Positions rise but may
+    leave gaps.  Within a source the order is that of a hash of doc_id.
+    ``weights`` must name every source, null included; by default they come
+    from the sources' sizes.  Repeated rows share one position.  An empty table
+    gives an empty result.
     """
-    spark = documents.sparkSession
+    if block < 2:
+        raise ValueError("a block holds two documents or more")
+    run = block // 2
     if weights is None:
         weights = damped_weights(documents)
-    given = quotas(weights) if weights else {}
-    period = sum(given.values())
-    # Both tables have at most a row per slot of one period.
-    sizes = spark.createDataFrame(list(given.items()), "source string, quota long").select(
-        source_key().alias("_key"), "quota")
-    turns = spark.createDataFrame(
-        schedule(given), "source string, turn long, slot0 long, release0 long, deadline0 long"
-    ).withColumn("_key", source_key()).drop("source")
+    # One row per source.
+    table = documents.sparkSession.createDataFrame(turns(weights), TURNS).withColumn(
+        "_key", source_key()).drop("source")
     each = documents.select("doc_id", "source").distinct().withColumn("_key", source_key())
-    ranked = rank_within(each, ["_key"], ["doc_id"])
-    placed = (ranked.withColumn("_block", F.floor(F.col("rank") / block))
-              .join(F.broadcast(sizes), "_key")
-              .withColumn("turn", F.col("_block") % F.col("quota"))
-              .withColumn("_before", F.floor(F.col("_block") / F.col("quota")) * period)
-              .join(F.broadcast(turns), ["_key", "turn"]))
-    slot = F.col("_before") + F.col("slot0")
+    placed = (rank_within(each, ["_key"], ["doc_id"])
+              .withColumn("_run", F.floor(F.col("rank") / run))
+              .join(F.broadcast(table), "_key")
+              .withColumn("slot", F.expr(
+                  "aggregate(path, _run, (n, pair) -> (cast(2 * n + 1 as decimal(19,0)) * pair.whole"
+                  " - pair.less) div pair.twice)")))
     return placed.select(
-        "doc_id", "source", slot.alias("slot"),
-        (F.col("_before") + F.col("release0")).alias("release"),
-        (F.col("_before") + F.col("deadline0")).alias("deadline"),
-        (slot * block + F.col("rank") % block).alias("position"))
+        "doc_id", "source", "slot",
+        F.expr("greatest(0L, cast(_run - 1 as decimal(19,0)) * total div weight)").alias("release"),
+        F.expr("(cast(_run + 2 as decimal(19,0)) * total + weight - 1) div weight").alias("deadline"),
+        (F.col("slot") * run + F.col("rank") % run).alias("position"))
 
 
-def in_mixed_order(documents: DataFrame, weights: Mapping[str | None, float] | None = None,
-                   block: int = BLOCK) -> DataFrame:
-    """``documents`` with all columns, laid out in the order of ``mix``: reading
-    the partitions one after the other follows the target weights."""
+def with_position(documents: DataFrame, weights: Mapping[str | None, float] | None = None,
+                  block: int = BLOCK) -> DataFrame:
+    """``documents`` with all columns and their position in ``mix`` as ``_position``.
+
+    It depends on the ids and sources only, not on how the rows are laid out.
+    """
     order = mix(documents, weights, block).select(
         F.col("doc_id").alias("_doc"), source_key().alias("_key"), F.col("position").alias("_position"))
     rows = documents.join(order, documents["doc_id"].eqNullSafe(F.col("_doc"))
                           & (source_key() == F.col("_key")))
-    return (rows.repartitionByRange("_position").sortWithinPartitions("_position")
-            .select(*(documents[c] for c in documents.columns)))
+    return rows.select(*(documents[c] for c in documents.columns), "_position")
+
+
+def in_mixed_order(documents: DataFrame, weights: Mapping[str | None, float] | None = None,
+                   block: int = BLOCK) -> DataFrame:
+    """``documents`` with all columns, laid out in the order of ``mix``: reading
+    the partitions one after the other follows the target weights."""
+    return (with_position(documents, weights, block)
+            .repartitionByRange("_position").sortWithinPartitions("_position").drop("_position"))
 
 
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
