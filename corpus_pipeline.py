@@ -36,8 +36,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fill training sequences with the documents' tokens."""
-    return packing.pack(docs, default_tokenizer())
+    """Fill training sequences with the documents' tokens, in the mixed order.
+
+    Positions depend on ids and sources only, so they are those of the stage before.
+    """
+    return packing.pack_in_order(docs, mixing.mix(docs), default_tokenizer())
 
 
 STAGES = [("quality classifier", keep_good_texts), ("near duplicates", drop_near_copies),

@@ -7,6 +7,9 @@ enumerated; non-negative least squares finds how often each must repeat to use
 up the histogram.  The rounded counts and a greedy filling of what is left make
 a plan, and each remainder finds its sequence by its length and its rank among
 the remainders of that length.
+
+Where the documents' order matters, it is cut into stretches of as many pieces.
+Each stretch is planned by itself, and its sequences follow their longest pieces.
 """
 
 from __future__ import annotations
@@ -17,35 +20,42 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldlens.llm.mixing import source_key
 from fieldlens.llm.tables import rank_within, stage
 from fieldlens.llm.tokens import default_tokenizer, encoder
+from fieldlens.plans.numbering import number_rows
 
 WINDOW = 2048
 END_ID = 1
 PARTNERS = 12  # combinations of three and of four lengths that each length starts
 STEPS = 300
+STRETCH = 2048  # pieces planned together where their order matters
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
 
 
-def cut_pieces(documents: DataFrame, tokenizer: str, window: int) -> DataFrame:
-    """Every document's ids, closed by ``END_ID``, as windows and a remainder."""
+def cut_pieces(documents: DataFrame, tokenizer: str, window: int,
+               group: Column | None = None) -> DataFrame:
+    """Every document's ids, closed by ``END_ID``, as windows and a remainder,
+    each with the document's ``group``, a string."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, end = encoder(tokenizer).ids, END_ID.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for doc, text, own in zip(batch["doc_id"], batch["text"], batch["group"], strict=True):
                 data = ids(text) + end
                 total = len(data) // 4
                 for start in range(0, total, window):
                     piece = data[4 * start:4 * (start + window)]
-                    rows.append((doc, start, len(piece) // 4, crc32(piece), total))
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
+                    rows.append((doc, start, len(piece) // 4, crc32(piece), total, own))
+            yield pd.DataFrame(rows, columns=[*(c.split()[0] for c in PIECES.split(", ")), "group"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, PIECES)
+    group = F.lit("") if group is None else group
+    return documents.select(F.col("doc_id").cast("long"), "text", group.alias("group")
+                            ).mapInPandas(cut, f"{PIECES}, group string")
 
 
 # ---------------------------------------------------------------- the plan
@@ -147,7 +157,7 @@ def pack(documents: DataFrame, tokenizer: str, window: int = WINDOW) -> DataFram
     at most a few rows per combination of lengths, so its size depends on
     ``window`` and not on the corpus.
     """
-    pieces = stage(cut_pieces(documents, tokenizer, window), "pieces")
+    pieces = stage(cut_pieces(documents, tokenizer, window).drop("group"), "pieces")
     histogram = np.zeros(window + 1, np.int64)
     for row in pieces.groupBy("length").count().collect():
         histogram[row["length"]] = row["count"]
@@ -168,6 +178,48 @@ def pack(documents: DataFrame, tokenizer: str, window: int = WINDOW) -> DataFram
         placed, f"{PIECES}, sequence_id long, offset long")
 
 
+def pack_in_order(documents: DataFrame, order: DataFrame, tokenizer: str, window: int = WINDOW,
+                  stretch: int = STRETCH) -> DataFrame:
+    """As ``pack``, but reading the sequences in order follows ``order``.
+
+    That is a table (doc_id, source, position) with one row for each document.
+    Every ``stretch`` pieces in that order share their sequences with no others.
+    """
+    # Only the pieces, not the texts, are joined and sorted.
+    pieces = stage(cut_pieces(documents, tokenizer, window, source_key()), "pieces")
+    order = order.select(F.col("doc_id").cast("long").alias("_doc"), source_key().alias("_key"),
+                         F.col("position").alias("_position"))
+    placed = pieces.join(order, F.col("doc_id").eqNullSafe(F.col("_doc"))
+                         & (F.col("group") == F.col("_key")))
+    pieces = number_rows(placed, ["_position", "doc_id", "start", "ids_crc32"], "_n")
+
+    def planned(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("_n", ignore_index=True)
+        length = rows["length"].to_numpy()
+        table = places(plan_sequences(np.bincount(length, minlength=window + 1)))
+        rank = rows.groupby("length").cumcount().to_numpy()
+        found = table[np.searchsorted((table[:, 0] << 48) + table[:, 1], (length << 48) + rank,
+                                      "right") - 1]
+        sequence = found[:, 2] + rank - found[:, 1]
+        # Every sequence starts with its longest piece, and these are in order.
+        turn = np.empty(sequence.max() + 1, np.int64)
+        turn[sequence[found[:, 3] == 0]] = np.arange(len(turn))
+        return rows.drop(columns="_n").assign(sequence_id=turn[sequence], offset=found[:, 3])
+
+    columns = [c.split()[0] for c in PIECES.split(", ")]
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    filled = stage(
+        pieces.select(*columns, "_n", F.floor((F.col("_n") - 1) / stretch).alias("_stretch"))
+        .repartition(parts, "_stretch").groupBy("_stretch")
+        .applyInPandas(planned, f"{PIECES}, _stretch long, sequence_id long, offset long"), "filled")
+    # One row for each stretch.
+    before = Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = filled.groupBy("_stretch").agg((F.max("sequence_id") + 1).alias("_size")).select(
+        "_stretch", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    return filled.join(sizes, "_stretch").select(
+        *columns, (F.col("_before") + F.col("sequence_id")).alias("sequence_id"), "offset")
+
+
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The ``documents`` table packed into sequences of 2048 tokens."""
     return pack(spark.read.parquet(f"{tables}/documents.parquet"), default_tokenizer())
