@@ -1,10 +1,10 @@
 """Classes of near-duplicate documents by ProbMinHash sketches.
 
-A document is the set of its five-word shingles, weighted by how often each
-occurs.  Every shingle arrives at random registers by a Poisson process whose
-rate is its weight; a register keeps its first arrival, and a shingle is done
-once its next arrival comes later than all registers hold.  Two registers agree
-with the probability Jaccard similarity of the documents.  Groups of registers
+A document is the set of its five-word shingles; how often one occurs does not
+count.  Every shingle arrives at random registers by a Poisson process of the same
+rate; a register keeps its first arrival, and a shingle is done once its next
+arrival comes later than all registers hold.  Two registers agree with the
+probability Jaccard similarity of the documents.  Groups of registers
 (bands) propose pairs, whose shingles are then compared exactly.
 """
 
@@ -31,8 +31,7 @@ def sketches(texts: list[str | None], registers: int = BANDS * ROWS) -> np.ndarr
     """One row of registers for each text; 0 where a text has no words."""
     value, doc = shingles(*word_hashes(texts), WORDS)
     # 40 bits tell the shingles of one text apart and leave room for its number.
-    key, weight = np.unique((doc.astype(np.uint64) << np.uint64(40)) | (value >> np.uint64(24)),
-                            return_counts=True)
+    key = np.unique((doc.astype(np.uint64) << np.uint64(40)) | (value >> np.uint64(24)))
     doc = (key >> np.uint64(40)).astype(np.int64)
     element = key & np.uint64((1 << 40) - 1)
     first = np.full(len(texts) * registers, np.inf)
@@ -42,13 +41,13 @@ def sketches(texts: list[str | None], registers: int = BANDS * ROWS) -> np.ndarr
     while len(element):
         turn += 1
         dice = mix(element * np.uint64(BASE) + np.uint64(turn))
-        time += -np.log(((dice >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)) / weight
+        time += -np.log(((dice >> np.uint64(11)).astype(float) + 0.5) / (1 << 53))
         place = doc * registers + (mix(dice) % np.uint64(registers)).astype(np.int64)
         np.minimum.at(first, place, time)
         won = first[place] == time
         holder[place[won]] = element[won] + np.uint64(1)
         going = time < first.reshape(-1, registers).max(1)[doc]
-        element, doc, time, weight = element[going], doc[going], time[going], weight[going]
+        element, doc, time = element[going], doc[going], time[going]
     return holder.reshape(-1, registers)
 
 
