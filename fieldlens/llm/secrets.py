@@ -3,9 +3,10 @@
 Patterns find passwords and tokens that are assigned, access key ids and long
 hexadecimal strings.  A small convolutional network reads every other long
 string that mixes letters and digits, with the text around it, and reports
-those that look like the known findings.  It is trained on findings of the
-patterns against ordinary long strings; its scores are calibrated, and its
-threshold keeps a stated recall on findings held out from training.
+those that look like keys.  It is trained on findings of the patterns and on
+strings drawn at random, against strings made of words and numbers; what is
+neither teaches it nothing.  Its scores are calibrated, and its threshold keeps a
+stated recall on keys held out from training.
 """
 
 from __future__ import annotations
@@ -30,7 +31,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 LEAST_VALUE, LEAST_ACCESS, LEAST_HEX = 6, 20, 24
 
-ALPHABET = string.ascii_letters + string.digits
+ALPHABETS = (string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/",
+             string.ascii_letters + string.digits + "-_", string.ascii_lowercase + string.digits,
+             string.ascii_uppercase + string.digits, "0123456789abcdef")
+# Words, host names, paths, dates and numbers: no part mixes cases or runs on.
+ORDINARY = re.compile(r"[+/_.=-]*(?:(?:[A-Z]?[a-z]{1,15}[0-9]{0,4}|[0-9]+)(?:[+/_.=-]+|$))+")
 
 AROUND, WIDTH = 16, 80  # characters of context on each side; characters read at once
 TRAINING_DOCUMENTS = 20_000
@@ -82,9 +87,10 @@ def windows(text: str, start: int, end: int, context: bool = True) -> list[np.nd
 
 
 def respelled(value: str) -> str:
-    """A string as long as ``value``, of letters and digits drawn by its digest."""
-    digest = sha256(value.encode()).digest() * (len(value) // 32 + 1)
-    return "".join(ALPHABET[b % len(ALPHABET)] for b in digest[:len(value)])
+    """A key as long as ``value``, in an alphabet and of characters drawn by its digest."""
+    digest = sha256(value.encode()).digest()
+    letters = ALPHABETS[digest[-1] % len(ALPHABETS)]
+    return "".join(letters[b % len(letters)] for b in (digest * (len(value) // 32 + 1))[:len(value)])
 
 
 # ---------------------------------------------------------------- the network
@@ -183,16 +189,17 @@ def train(codes: np.ndarray, label: np.ndarray, recall: float = RECALL, epochs:
     net = Network(*weights, (1.0, 0.0), 2.0)
     net = net._replace(calibration=_fit_logistic(log_odds(net, codes[held]), label[held]))
     p = np.sort(probability(net, codes[held])[label[held] == 1])
-    # The highest threshold that keeps the recall, but never below an even chance.
-    return net._replace(threshold=max(0.5, float(p[int((1 - recall) * len(p))])))
+    # The highest threshold that keeps the recall.
+    return net._replace(threshold=float(p[int((1 - recall) * len(p))]))
 
 
 def training_windows(documents: DataFrame, limit: int = TRAINING_DOCUMENTS) -> DataFrame:
     """(codes, label) from at most about ``limit`` documents, drawn by a hash of doc_id.
 
-    Findings count as secrets, each also without its surroundings and respelled,
-    so that the string itself must tell and keys of other alphabets are known
-    too; every other long string is an ordinary one.
+    Findings of the kind that the network judges count as secrets, each also
+    without its surroundings and respelled.  Strings of words and numbers are the
+    ordinary ones; respelled in the same place they are secrets, so that the
+    string itself must tell.  Other strings may be keys and are left out.
     """
     share = min(1.0, limit / max(1, documents.count()))
     drawn = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
@@ -205,11 +212,19 @@ def training_windows(documents: DataFrame, limit: int = TRAINING_DOCUMENTS) -> D
                 for start, kind, end in found:
                     if kind == "assign":  # the value alone, without its name
                         start = ASSIGN.match(text, start).start(2)
+                    if not (LONG_RUN.fullmatch(text, start, end) and mixed(text[start:end])):
+                        continue
                     for context in (True, False):
                         rows.append((windows(text, start, end, context)[0].tobytes(), 1.0))
                     other = respelled(text[start:end])
                     rows.append((windows(other, 0, len(other), False)[0].tobytes(), 1.0))
-                rows += [(windows(text, s, e)[0].tobytes(), 0.0) for s, e in others]
+                for start, end in others:
+                    if ORDINARY.fullmatch(text, start, end):
+                        rows.append((windows(text, start, end)[0].tobytes(), 0.0))
+                        before = text[max(0, start - AROUND):start]
+                        other = before + respelled(text[start:end]) + text[end:end + AROUND]
+                        rows.append((windows(other, len(before), len(before) + end - start)[0]
+                                     .tobytes(), 1.0))
             yield pd.DataFrame(rows, columns=["codes", "label"])
 
     return drawn.select("text").mapInPandas(examples, "codes binary, label double")
