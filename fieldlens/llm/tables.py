@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fieldlens.plans.store import shared_root
 
 RANK_BUCKETS = 4096
+SPREAD = 1024
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -49,6 +50,19 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
             .drop("_bucket", "_place", "_shift"))
 
 
+def join_spread(rows: DataFrame, table: DataFrame, keys: Sequence[str],
+                by: Sequence[str | Column], how: str = "inner") -> DataFrame:
+    """``rows`` joined with ``table``, which has at most one row per key.
+
+    One key may hold most of ``rows``: they are dealt into parts by a hash of
+    ``by``, and each part that a key really has gets a copy of the key's row.
+    ``rows`` is read twice: stage it if it is dear.  Keys are never null.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*by), F.lit(SPREAD)))
+    copies = dealt.select(*keys, "_part").distinct().join(table, list(keys))
+    return dealt.join(copies, [*keys, "_part"], how).drop("_part")
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) of an undirected graph given as links (a, b).
 
