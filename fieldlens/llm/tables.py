@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fieldlens.plans.store import shared_root
 
 RANK_BUCKETS = 4096
-SPREAD = 1024
+SPREAD = 256
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
