@@ -41,23 +41,63 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 _UP = _powers(BASE, BLOCK_BYTES)
 _DOWN = _powers(pow(BASE, -1, 1 << 64), BLOCK_BYTES)
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
 
 
-def _hash_block(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """(start offsets, hashes) of the words in ``data``."""
-    raw = np.frombuffer(data, np.uint8)
-    inside = ~_SPACE[raw]
+def byte_set(values: bytes) -> np.ndarray:
+    """A lookup table: which of the 256 bytes are among ``values``."""
+    table = np.zeros(256, bool)
+    table[list(values)] = True
+    return table
+
+
+SPACE = byte_set(b" \t\n\v\f\r")
+
+
+def _hash_block(raw: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    inside = ~gaps[raw]
     edge = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     start, end = edge[::2], edge[1::2]
-    if len(raw) > BLOCK_BYTES:  # one text larger than a block
-        up, down = _powers(BASE, len(raw)), _powers(pow(BASE, -1, 1 << 64), len(raw))
-    else:
-        up, down = _UP, _DOWN
     total = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * up[:len(raw)], out=total[1:])
-    return start, mix((total[end] - total[start]) * down[start])
+    np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * _UP[:len(raw)], out=total[1:])
+    return start, end, mix((total[end] - total[start]) * _DOWN[start])
+
+
+def _hash_long_word(raw: np.ndarray) -> np.ndarray:
+    value, power = 0, 1
+    for i in range(0, len(raw), BLOCK_BYTES):
+        part = raw[i:i + BLOCK_BYTES].astype(np.uint64) + np.uint64(1)
+        value += power * int((part * _UP[:len(part)]).sum(dtype=np.uint64))
+        power = power * pow(BASE, len(part), 1 << 64) % (1 << 64)
+    return mix(np.array([value % (1 << 64)], np.uint64))
+
+
+def hash_words(data: bytes, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(starts, ends, hashes) of the words in ``data``, runs of bytes outside ``gaps``.
+
+    Blocks that end with a gap are hashed one by one, so the memory needed
+    beyond the result does not grow with the text.
+    """
+    raw = np.frombuffer(data, np.uint8)
+    found, i = [], 0
+    while i < len(raw):
+        j = min(i + BLOCK_BYTES, len(raw))
+        cut = np.flatnonzero(gaps[raw[i:j]])
+        if j < len(raw) and not len(cut):  # one word fills the block and goes on
+            while j < len(raw):
+                cut = np.flatnonzero(gaps[raw[j:j + BLOCK_BYTES]])
+                j = min(j + (cut[0] if len(cut) else BLOCK_BYTES), len(raw))
+                if len(cut):
+                    break
+            found.append((np.array([i]), np.array([j]), _hash_long_word(raw[i:j])))
+        else:
+            if j < len(raw):
+                j = i + cut[-1] + 1
+            start, end, hashes = _hash_block(raw[i:j], gaps)
+            found.append((start + i, end + i, hashes))
+        i = j
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -67,20 +107,9 @@ def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     ``i`` are ``hashes[first[i]:first[i + 1]]``.  A null text has no words.
     """
     raw = [(t or "").encode("utf-8", "surrogatepass").lower() for t in texts]
-    hashes, counts, i = [], [], 0
-    while i < len(raw):
-        j, size = i, 0
-        while j < len(raw) and (j == i or size + len(raw[j]) < BLOCK_BYTES):
-            size += len(raw[j]) + 1
-            j += 1
-        start, h = _hash_block(b" ".join(raw[i:j]))
-        ends = np.cumsum([len(x) + 1 for x in raw[i:j]])
-        counts.append(np.diff(np.searchsorted(start, ends), prepend=0))
-        hashes.append(h)
-        i = j
-    if not raw:
-        return np.zeros(0, np.uint64), np.zeros(1, np.int64)
-    return np.concatenate(hashes), np.concatenate([[0], np.cumsum(np.concatenate(counts))])
+    start, _, hashes = hash_words(b" ".join(raw))
+    ends = np.cumsum([len(x) + 1 for x in raw], dtype=np.int64)
+    return hashes, np.concatenate([[0], np.searchsorted(start, ends)])
 
 
 def shingles(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
