@@ -246,10 +246,15 @@ def near_copies(documents: DataFrame) -> DataFrame:
 
 
 def keep_one(documents: DataFrame) -> DataFrame:
-    """``documents`` with their columns, one document of each class."""
-    kept = near_copies(documents).where("kept").select(F.col("doc_id").alias("_doc"))
-    return (documents.join(kept, F.col("doc_id").cast("long") == F.col("_doc"), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    """``documents`` with their columns, one document of each class.
+
+    Rows without a doc_id stay, since no class can name them.  Of rows that
+    repeat both doc_id and text, one stays.
+    """
+    named = documents.where("doc_id IS NOT NULL")
+    kept = near_copies(named).where("kept").select(F.col("doc_id").alias("_kept_doc"))
+    return (named.join(kept, F.col("doc_id").cast("long") == F.col("_kept_doc"), "left_semi")
+            .dropDuplicates(["doc_id", "text"]).union(documents.where("doc_id IS NULL")))
 
 
 def classed_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -42,16 +42,19 @@ def cut_pieces(documents: DataFrame, tokenizer: str, window: int,
     each with the document's ``group``, a string."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, end = encoder(tokenizer).ids, END_ID.to_bytes(4, "little")
-        for batch in batches:
-            rows = []
-            for doc, text, own in zip(batch["doc_id"], batch["text"], batch["group"], strict=True):
-                data = ids(text) + end
-                total = len(data) // 4
-                for start in range(0, total, window):
-                    piece = data[4 * start:4 * (start + window)]
-                    rows.append((doc, start, len(piece) // 4, crc32(piece), total, own))
-            yield pd.DataFrame(rows, columns=[*(c.split()[0] for c in PIECES.split(", ")), "group"])
+        end = END_ID.to_bytes(4, "little")
+        with encoder(tokenizer).task() as ids:
+            for batch in batches:
+                rows = []
+                for doc, text, own in zip(batch["doc_id"], batch["text"], batch["group"],
+                                          strict=True):
+                    data = ids(text) + end
+                    total = len(data) // 4
+                    for start in range(0, total, window):
+                        piece = data[4 * start:4 * (start + window)]
+                        rows.append((doc, start, len(piece) // 4, crc32(piece), total, own))
+                yield pd.DataFrame(rows, columns=[*(c.split()[0] for c in PIECES.split(", ")),
+                                                  "group"])
 
     group = F.lit("") if group is None else group
     return documents.select(F.col("doc_id").cast("long"), "text", group.alias("group")

@@ -7,6 +7,8 @@ tokenizer gives for the whole text (``tokens.TokenEncoder``).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +23,10 @@ def count_tokens(tokenizer: str):
     """A column function: the number of tokens of a text column."""
 
     @F.pandas_udf("long")
-    def counted(texts: pd.Series) -> pd.Series:
-        ids = encoder(tokenizer).ids
-        return pd.Series([len(ids(t)) // TOKEN_BYTES for t in texts], dtype="int64")
+    def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        with encoder(tokenizer).task() as ids:
+            for texts in batches:
+                yield pd.Series([len(ids(t)) // TOKEN_BYTES for t in texts], dtype="int64")
 
     return counted
 

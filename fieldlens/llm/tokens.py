@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import string
 from array import array
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 MARKS = string.punctuation.replace("'", "")  # an apostrophe may begin a piece of its own
@@ -74,6 +76,17 @@ class TokenEncoder:
         self.words = _Words(self)
         self.marks = lru_cache(maxsize=10_000)(self.plain)
 
+    @contextmanager
+    def task(self) -> Iterator[Callable[[str | None], bytes]]:
+        """``ids`` for one task.  Python workers outlive tasks, so the remembered
+        words are given up at its end."""
+        try:
+            yield self.ids
+        finally:
+            self.words.clear()
+            self.words.older = {}
+            self.marks.cache_clear()
+
     def plain(self, text: str) -> bytes:
         """Ids of a text encoded in one call."""
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
