@@ -17,7 +17,7 @@ from fieldlens.operators import detail, quality, scope, summary, surveys, upload
 from fieldlens.operators.bundle import user_bundle as build_user_bundle
 from fieldlens.operators.bundle import user_login as login_answer
 from fieldlens.operators.sales import loaded_lines, trimmed_lines
-from fieldlens.plans import layout, loads, refresh
+from fieldlens.plans import layout, loads, portal, refresh
 from fieldlens.plans.store import Warehouse, new_warehouse_path
 from fieldlens.sources.export import json_export, json_lines_export
 from fieldlens.sources.survey_feed import invalid_documents
@@ -139,6 +139,29 @@ def clustered_write(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   wh)
 
 
+# ---------------------------------------------------------------- portal
+
+def publish_portal(spark: SparkSession, tables_dir: str, warehouse: str) -> Warehouse:
+    """Store what portal requests are answered from in the folder ``warehouse``."""
+    t = Tables(spark, tables_dir)
+    wh = Warehouse(spark, warehouse)
+    portal.publish(wh, t.app_users, t.salesmen, t.supervisors, t.bsms, t.sales_feed,
+                   t.customers, t.products)
+    return wh
+
+
+def request_replay(spark: SparkSession, tables_dir: str,
+                   warehouse: str | None = None) -> DataFrame:
+    """Answer the log of portal requests from stored tables.
+
+    ``warehouse`` names the folder that ``publish_portal`` filled; without it,
+    the tables are published to a new one first.
+    """
+    wh = (Warehouse(spark, warehouse) if warehouse else
+          publish_portal(spark, tables_dir, new_warehouse_path(spark, "portal")))
+    return portal.answer_requests(Tables(spark, tables_dir).portal_requests, wh)
+
+
 # ---------------------------------------------------------------- checks
 
 def dimension_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -93,26 +93,33 @@ def user_login(app_users: DataFrame, salesmen: DataFrame, supervisors: DataFrame
     only the sections that role gets are built, each filtered to the user.
     """
     code, role = resolve_role(app_users, user)
+    if role not in HIERARCHY_ROLES:
+        return login_rows(app_users, code, role)
+    targets = (team_targets(app_users, salesmen, supervisors, bsms)
+               .filter(F.col("user_code") == F.lit(code)))
+    bridge = org_bridge(users(app_users), salesmen, supervisors)
+    return login_rows(app_users, code, role, targets,
+                      summaries_for_user(feed, customers, salesmen, bridge, code, role))
+
+
+def login_rows(app_users: DataFrame, code: str, role: str, targets: DataFrame | None = None,
+               summaries: DataFrame | None = None) -> DataFrame:
+    """The login answer of the user ``code`` from their targets and customer summaries.
+
+    Management gets the user list instead, and other roles only their own row.
+    """
+    def items(df: DataFrame, section: str, *cols: str) -> DataFrame:
+        return df.select(F.lit(section).alias("section"),
+                         F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("item"))
+
+    person = ("user_code", "user_name", "role")
     own = (users(app_users).filter(F.col("user_code") == F.lit(code))
-           .select(F.lit("user").alias("section"),
-                   F.to_json(F.struct("user_code", "user_name", "role")).alias("item")))
+           .select(F.lit("user").alias("section"), F.to_json(F.struct(*person)).alias("item")))
     if role == MANAGEMENT:
-        everyone = list_users(app_users).select(
-            F.lit("users").alias("section"),
-            F.to_json(F.struct("user_code", "user_name", "role")).alias("item"))
-        return own.unionByName(everyone)
+        return own.unionByName(items(list_users(app_users), "users", *person))
     if role not in HIERARCHY_ROLES:
         return own
-    targets = (team_targets(app_users, salesmen, supervisors, bsms)
-               .filter(F.col("user_code") == F.lit(code))
-               .select(F.lit("targets").alias("section"),
-                       F.to_json(F.struct("section", "source", "line_no", "tgt", "act_cy",
-                                          "pct_tgt"), {"ignoreNullFields": "false"})
-                       .alias("item")))
-    bridge = org_bridge(users(app_users), salesmen, supervisors)
-    sums = (summaries_for_user(feed, customers, salesmen, bridge, code, role)
-            .select(F.lit("summaries").alias("section"),
-                    F.to_json(F.struct("customer_code", "salesman_code", "total_cy", "total_ly",
-                                       "cnt", "var_pct"), {"ignoreNullFields": "false"})
-                    .alias("item")))
-    return own.unionByName(targets).unionByName(sums)
+    return (own.unionByName(items(targets, "targets", "section", "source", "line_no", "tgt",
+                                  "act_cy", "pct_tgt"))
+            .unionByName(items(summaries, "summaries", "customer_code", "salesman_code",
+                               "total_cy", "total_ly", "cnt", "var_pct")))

@@ -34,7 +34,8 @@ MEASURE_FIELDS = ["ach_cy", "ach_ly", "act_cy", "act_ly"]
 SEARCH_FIELDS = ["brand", "product", "product_group", "sub_brand", "date"]
 
 
-def _param(value: str | None, what: str) -> str:
+def blank_checked(value: str | None, what: str) -> str:
+    """A parameter without its edge whitespace; fails if nothing is left."""
     key = (value or "").strip(EDGE_WHITESPACE)
     if not key:
         raise ValueError(f"{what} is blank")
@@ -49,8 +50,8 @@ def customer_detail(feed: DataFrame, customers: DataFrame, products: DataFrame,
     pos follows sale_date, brand, product (nulls first), then file_name and
     line_no.  Lines without a customer or product master row keep null labels.
     """
-    cust = _param(customer, "customer")
-    user_code, role = resolve_role(app_users, _param(user, "user"))
+    cust = blank_checked(customer, "customer")
+    user_code, role = resolve_role(app_users, blank_checked(user, "user"))
     lines = customer_lines(feed, cust)
     bridge = org_bridge(users(app_users), salesmen, supervisors)
     seen = rows_for_user(lines, role, user_code, bridge)
@@ -169,8 +170,8 @@ def customer_detail_flat(master: DataFrame, app_users: DataFrame, salesmen: Data
 
     ``master`` is the loaded master table (trimmed codes and an ``id``).
     """
-    cust = _param(customer, "customer")
-    user_code, role = resolve_role(app_users, _param(user, "user"))
+    cust = blank_checked(customer, "customer")
+    user_code, role = resolve_role(app_users, blank_checked(user, "user"))
     rows = master.filter(F.col("customer_code") == F.lit(cust))
     bridge = org_bridge(users(app_users), salesmen, supervisors)
     seen = rows_for_user(rows, role, user_code, bridge)
@@ -187,8 +188,8 @@ def customer_detail_flat_from_extract(extract: DataFrame, app_users: DataFrame,
     master ids (one narrow column is shuffled); the wide rows are read for
     the one customer only, pruned on the raw code before trimming.
     """
-    cust = _param(customer, "customer")
-    user_code, role = resolve_role(app_users, _param(user, "user"))
+    cust = blank_checked(customer, "customer")
+    user_code, role = resolve_role(app_users, blank_checked(user, "user"))
     rows = trimmed_customer_filter(extract, cust).withColumns(
         {c: trim_ws(c) for c in ("supervisor_code", "salesman_code", "route_code",
                                  "customer_code")})

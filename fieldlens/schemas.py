@@ -59,6 +59,9 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
                             ("row_no", INT), ("cells", T.ArrayType(S))),
     "access_attempts": _schema(("attempt_id", LONG), ("attempted_at", TS), ("user_name", S),
                                ("user_code", S)),
+    "csv_lines": _schema(("file_name", S), ("line_no", LONG), ("text", S)),
+    "portal_requests": _schema(("request_id", LONG), ("requested_at", TS), ("action", S),
+                               ("user_code", S), ("customer_code", S)),
 }
 
 # Stored sales lines, as the loader writes them (partitioned by file_name).

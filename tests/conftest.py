@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["app_users", "salesmen", "supervisors", "bsms", "customers", "products", "sales_feed",
-          "master_extract", "survey_feed", "visit_forms", "upload_cells", "access_attempts"]
+          "master_extract", "survey_feed", "visit_forms", "upload_cells", "access_attempts", "csv_lines",
+          "portal_requests"]
 
 
 def data_dir(scale: str) -> str:
