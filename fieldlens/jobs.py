@@ -18,6 +18,7 @@ from fieldlens.operators.bundle import user_bundle as build_user_bundle
 from fieldlens.operators.bundle import user_login as login_answer
 from fieldlens.operators.sales import loaded_lines, trimmed_lines
 from fieldlens.plans import layout, loads, portal, refresh
+from fieldlens.plans.csv_import import csv_import as import_csv_lines
 from fieldlens.plans.store import Warehouse, new_warehouse_path
 from fieldlens.sources.export import json_export, json_lines_export
 from fieldlens.sources.survey_feed import invalid_documents
@@ -77,6 +78,15 @@ def users_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read("users")
 
 
+def csv_import(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Import delivered CSV files into the stored tables; returns the report per file.
+
+    ``warehouse`` names the folder of the stored tables, by default a new one.
+    """
+    wh = Warehouse(spark, warehouse or new_warehouse_path(spark, "csv_import"))
+    return import_csv_lines(Tables(spark, tables_dir).csv_lines, wh)
+
+
 def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create and load every table; returns (table_name, row_count) per stored table."""
     t = Tables(spark, tables_dir)

@@ -79,13 +79,12 @@ def blank_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return agg.selectExpr(f"stack({len(cols)}, {parts}) as (column, count)")
 
 
-def constraint_check(df: DataFrame, key: str, limits: dict[str, int],
-                     not_null: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """(valid, rejected) rows under a primary key, NOT NULL and text-length rules.
+def checked_rows(df: DataFrame, key: str, limits: dict[str, int],
+                 not_null: Sequence[str] = ()) -> DataFrame:
+    """Rows with the first primary key, NOT NULL or text-length rule they break.
 
-    Rejected rows carry ``reason``: blank_key, duplicate_key (every row of a
-    repeated trimmed key), null:COLUMN or too_long:COLUMN (first rule that
-    fails).
+    ``reason`` is blank_key, duplicate_key (every row of a repeated trimmed
+    key), null:COLUMN, too_long:COLUMN or null for a good row.
     """
     trimmed = trim_ws(key)
     dups = (df.select(trimmed.alias("_k")).filter(F.col("_k") != "")
@@ -98,9 +97,15 @@ def constraint_check(df: DataFrame, key: str, limits: dict[str, int],
         reason = reason.when(F.col(c).isNull(), F.lit(f"null:{c}"))
     for c, n in limits.items():
         reason = reason.when(F.char_length(c) > n, F.lit(f"too_long:{c}"))
-    checked = marked.withColumn("reason", reason).drop("_k", "_dup")
-    valid = checked.filter(F.col("reason").isNull()).drop("reason")
-    return valid, checked.filter(F.col("reason").isNotNull())
+    return marked.withColumn("reason", reason).drop("_k", "_dup")
+
+
+def constraint_check(df: DataFrame, key: str, limits: dict[str, int],
+                     not_null: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """(valid, rejected) rows by :func:`checked_rows`; rejected ones carry ``reason``."""
+    checked = checked_rows(df, key, limits, not_null)
+    return (checked.filter(F.col("reason").isNull()).drop("reason"),
+            checked.filter(F.col("reason").isNotNull()))
 
 
 def dimension_constraint_check(customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -74,7 +74,8 @@ def staged_lines(feed: DataFrame, cols: Sequence[str] | None = None) -> DataFram
 
     Codes are trimmed, daily files get 0 for the l3s/l6s columns they lack,
     the full export keeps its nulls, and ``sale_date`` parses ``day_date``.
-    ``reason`` is null for lines that can be stored.  ``cols`` limits the
+    ``reason`` is null for lines that can be stored; a ``reason`` that the reader
+    of the file gave is kept.  ``cols`` limits the
     output to the key, those columns and ``reason``; the de-duplication then
     only carries the columns needed, since ``distinct`` blocks column pruning.
     """
@@ -83,7 +84,8 @@ def staged_lines(feed: DataFrame, cols: Sequence[str] | None = None) -> DataFram
     if "sale_date" in need:
         need.add("day_date")
     raw = [c for c in SALES_COLUMNS if c != "sale_date" and (c in need or c in KEY)]
-    lines = distinct_lines(feed, raw)
+    unread = F.col("reason") if "reason" in feed.columns else F.lit(None).cast("string")
+    lines = distinct_lines(feed.withColumn("_unread", unread), [*raw, "_unread"])
     daily = F.col("file_name").startswith(DAILY_FILE_PREFIX)
     zero = F.lit(0).cast("decimal(18,2)")
     derived = {c: trim_ws(c) for c in SALES_CODES if c in need}
@@ -94,7 +96,8 @@ def staged_lines(feed: DataFrame, cols: Sequence[str] | None = None) -> DataFram
     if "sale_date" in need:
         derived["sale_date"] = parse_sale_date("day_date")
     lines = lines.withColumns(derived)
-    return lines.withColumn("reason", quarantine_reason()).select(*KEY, *want, "reason")
+    reason = F.coalesce("_unread", quarantine_reason())
+    return lines.withColumn("reason", reason).select(*KEY, *want, "reason")
 
 
 def loaded_lines(feed: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ table.  Running a loader again with the same input leaves the same tables.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -96,24 +97,32 @@ SNAPSHOT_RULES = {
 }
 
 
-def validate_snapshot(name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected) rows of a hierarchy snapshot.
+def marked_snapshot(name: str, rows: DataFrame) -> DataFrame:
+    """Rows of a hierarchy snapshot with the ``reason`` they are refused for, or null.
 
     A row is accepted when its trimmed code is non-empty and at most the
-    declared length.  Accepted rows get ``id`` 1..n in ascending line_no and
-    trimmed code columns; pct_tgt is copied, never recomputed.
+    declared length.
     """
-    code, trims, stored = SNAPSHOT_RULES[name]
-    limit = TEXT_LIMITS[name][code]
+    code = SNAPSHOT_RULES[name][0]
     t = trim_ws(code)
-    reason = (F.when(t.isNull() | (t == ""), F.lit("blank_code"))
-              .when(F.char_length(t) > limit, F.lit(f"too_long:{code}")))
-    marked = rows.withColumn("reason", reason)
-    rejected = marked.filter(F.col("reason").isNotNull())
-    accepted = (marked.filter(F.col("reason").isNull())
-                .withColumns({c: trim_ws(c) for c in trims}))
-    numbered = number_rows(accepted, ["line_no"], "id")
-    return numbered.select(F.col("id").cast("long"), *stored), rejected
+    return rows.withColumn("reason", F.when(t.isNull() | (t == ""), F.lit("blank_code"))
+                           .when(F.char_length(t) > TEXT_LIMITS[name][code],
+                                 F.lit(f"too_long:{code}")))
+
+
+def snapshot_rows(name: str, accepted: DataFrame, order: Sequence[str] = ("line_no",)) -> DataFrame:
+    """Accepted rows as they are stored: trimmed code columns and ``id`` 1..n in file
+    order; pct_tgt is copied, never recomputed."""
+    _, trims, stored = SNAPSHOT_RULES[name]
+    numbered = number_rows(accepted.withColumns({c: trim_ws(c) for c in trims}), order, "id")
+    return numbered.select(F.col("id").cast("long"), *stored)
+
+
+def validate_snapshot(name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows as stored, rejected rows with a reason) of a hierarchy snapshot."""
+    marked = marked_snapshot(name, rows)
+    return (snapshot_rows(name, marked.filter(F.col("reason").isNull()).drop("reason")),
+            marked.filter(F.col("reason").isNotNull()))
 
 
 def stage_snapshots(snapshots: dict[str, DataFrame], wh: Warehouse) -> dict[str, DataFrame]:
@@ -152,12 +161,12 @@ def replace_snapshots(snapshots: dict[str, DataFrame], wh: Warehouse) -> dict[st
 
 # ---------------------------------------------------------------- master extract
 
-def master_rows(extract: DataFrame) -> DataFrame:
-    """The wide extract as the master table: ids by line_no, four codes trimmed."""
+def master_rows(extract: DataFrame, order: Sequence[str] = ("line_no",)) -> DataFrame:
+    """The wide extract as the master table: ids in file order, four codes trimmed."""
     trimmed = extract.withColumns({c: trim_ws(c) for c in
                                    ("supervisor_code", "salesman_code", "route_code",
                                     "customer_code")})
-    numbered = number_rows(trimmed, ["line_no"], "id")
+    numbered = number_rows(trimmed, order, "id")
     return numbered.select(F.col("id").cast("long"), *MASTER_COLUMNS[1:])
 
 
@@ -174,10 +183,10 @@ def load_master(extract: DataFrame, wh: Warehouse) -> int:
 
 # ---------------------------------------------------------------- users
 
-def validate_users(app_users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected) user rows; values are stored exactly as given.
+def marked_users(app_users: DataFrame) -> DataFrame:
+    """User rows with the ``reason`` they are refused for, or null.
 
-    Rejected: blank or over-long code, null or over-long name or role, and
+    Refused: blank or over-long code, null or over-long name or role, and
     every row whose stored code occurs more than once.
     """
     lim = TEXT_LIMITS["users"]
@@ -191,11 +200,15 @@ def validate_users(app_users: DataFrame) -> tuple[DataFrame, DataFrame]:
               .when(F.col("role").isNull(), F.lit("null_role"))
               .when(F.char_length("role") > lim["role"], F.lit("too_long:role"))
               .when(F.col("_dup").isNotNull(), F.lit("duplicate_code")))
-    marked = app_users.join(dup, "user_code", "left").withColumn("reason", reason)
-    accepted = marked.filter(F.col("reason").isNull()).select("user_code", "user_name", "role")
-    rejected = marked.filter(F.col("reason").isNotNull()).select("user_code", "user_name",
-                                                                 "role", "reason")
-    return accepted, rejected
+    return app_users.join(dup, "user_code", "left").withColumn("reason", reason).drop("_dup")
+
+
+def validate_users(app_users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected) user rows; values are stored exactly as given."""
+    marked = marked_users(app_users)
+    cols = ("user_code", "user_name", "role")
+    return (marked.filter(F.col("reason").isNull()).select(*cols),
+            marked.filter(F.col("reason").isNotNull()).select(*cols, "reason"))
 
 
 def load_users(app_users: DataFrame, wh: Warehouse) -> int:
