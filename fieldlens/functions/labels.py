@@ -13,21 +13,31 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def percent_label(var_pct: Column | str) -> Column:
-    """'+12.3%' style label; the sign is judged before rounding (-0.04 -> '-0.0%').
+def _grows(cy: Column, ly: Column) -> Column:
+    """Whether (cy - ly) / ly is 0 or more; without a last year it counts as 0."""
+    return (ly == 0) | (cy == ly) | ((cy > ly) == (ly > 0))
 
-    The magnitude is rounded half up to one decimal.  Null stays null.
+
+def percent_label(cy: Column | str, ly: Column | str) -> Column:
+    """The change from ``ly`` to ``cy``, two amounts in cents, as '+12.3%'.
+
+    It is rounded half up from its exact value to one decimal; the sign is
+    judged before (-0.04 gives '-0.0%').
     """
-    v = _c(var_pct)
-    sign = F.when(v >= 0, F.lit("+")).otherwise(F.lit("-"))
-    digits = F.format_string("%.1f", F.round(F.abs(v), 1))
-    return F.when(v.isNotNull(), F.concat(sign, digits, F.lit("%")))
+    cy, ly = (_c(x) for x in (cy, ly))
+    cents = [F.abs(x * 100).cast("decimal(20,0)") for x in (cy - ly, ly)]
+    above, below = cents[0] * 2000 + cents[1], cents[1] * 2  # tenths of a percent plus a half
+    tenths = F.when(below != 0, (above - above % F.nullif(below, F.lit(0))) / F.nullif(
+        below, F.lit(0))).otherwise(0).cast("decimal(25,0)")
+    digits = F.lpad(tenths.cast("string"), F.greatest(F.length(tenths.cast("string")), F.lit(2)), "0")
+    return F.concat(F.when(_grows(cy, ly), "+").otherwise("-"),
+                    F.left(digits, F.length(digits) - 1), F.lit("."), F.right(digits, F.lit(1)),
+                    F.lit("%"))
 
 
-def trend_label(var_pct: Column | str) -> Column:
-    """'positive' for a change of 0 or more, 'negative' below 0, null for null."""
-    v = _c(var_pct)
-    return F.when(v >= 0, F.lit("positive")).when(v < 0, F.lit("negative"))
+def trend_label(cy: Column | str, ly: Column | str) -> Column:
+    """'positive' for a change of 0 or more, else 'negative'."""
+    return F.when(_grows(_c(cy), _c(ly)), "positive").otherwise("negative")
 
 
 def amount_text(amount: Column | str) -> Column:
@@ -37,10 +47,15 @@ def amount_text(amount: Column | str) -> Column:
 
 def report_labels(df: DataFrame, var_col: str = "var_pct",
                   cy_col: str = "total_cy", ly_col: str = "total_ly") -> DataFrame:
-    """Adds var_label, trend, cy_text and ly_text columns."""
+    """Adds var_label, trend, cy_text and ly_text columns.
+
+    The change is worked out from the amounts, since ``var_col`` is a rounded
+    double; it has no label where that is null.
+    """
+    known = F.col(var_col).isNotNull()
     return df.withColumns({
-        "var_label": percent_label(var_col),
-        "trend": trend_label(var_col),
+        "var_label": F.when(known, percent_label(cy_col, ly_col)),
+        "trend": F.when(known, trend_label(cy_col, ly_col)),
         "cy_text": amount_text(cy_col),
         "ly_text": amount_text(ly_col),
     })

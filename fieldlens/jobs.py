@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.operators import detail, quality, scope, summary, surveys, uploads
+from fieldlens.operators import detail, quality, reports, scope, summary, surveys, uploads
 from fieldlens.operators.bundle import user_bundle as build_user_bundle
 from fieldlens.operators.bundle import user_login as login_answer
 from fieldlens.operators.sales import loaded_lines, trimmed_lines
@@ -21,7 +21,7 @@ from fieldlens.plans import layout, loads, portal, refresh
 from fieldlens.plans.csv_import import csv_import as import_csv_lines
 from fieldlens.plans.store import Warehouse, new_warehouse_path
 from fieldlens.sources.export import json_export, json_lines_export
-from fieldlens.sources.survey_feed import invalid_documents
+from fieldlens.sources.survey_feed import invalid_documents, quarantine_report
 from fieldlens.sources.survey_feed import survey_feed_ingest as ingest_surveys
 from fieldlens.sources.tables import Tables
 
@@ -172,6 +172,23 @@ def request_replay(spark: SparkSession, tables_dir: str,
     return portal.answer_requests(Tables(spark, tables_dir).portal_requests, wh)
 
 
+# ---------------------------------------------------------------- management figures
+
+def executive_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.executive_report(t.sales_feed, t.customers, t.products)
+
+
+def team_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.team_performance(t.sales_feed, t.app_users, t.salesmen, t.supervisors, t.bsms)
+
+
+def migration_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.migration_check(t.master_extract, t.sales_feed)
+
+
 # ---------------------------------------------------------------- checks
 
 def dimension_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -389,6 +406,11 @@ def survey_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read("surveys")
 
 
+def survey_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Survey documents that are not valid JSON, with the reason, per fetch day."""
+    return quarantine_report(Tables(spark, tables_dir).survey_feed)
+
+
 def survey_date_time_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return surveys.survey_date_time_normalize(_surveys(spark, tables_dir))
 

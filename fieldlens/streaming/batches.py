@@ -24,9 +24,8 @@ def unseen(batch: DataFrame, wh: Warehouse, table: str, key: str, batch_id: int)
     The stored keys are semi-joined against this batch's keys first, so only
     the few matches travel back to filter the batch.
     """
-    if not wh.has_batches(table):
-        return batch
-    stored = (wh.read_files(table).filter(F.col(BATCH) != F.lit(batch_id))
+    columns = f"{key} {batch.schema[key].dataType.simpleString()}, {BATCH} long"
+    stored = (wh.read_files(table, columns).filter(F.col(BATCH) != F.lit(batch_id))
               .select(key).distinct())
     keys = batch.select(key).distinct()
     seen = stored.join(keys, key, "left_semi")
@@ -38,5 +37,6 @@ def write_batch(rows: DataFrame, wh: Warehouse, table: str, batch_id: int) -> No
     wh.write_files(table, rows.withColumn(BATCH, F.lit(batch_id)), partition=BATCH)
 
 
-def stored(wh: Warehouse, table: str, cols: list[str]) -> DataFrame:
-    return wh.read_files(table).select(*cols)
+def stored(wh: Warehouse, table: str, schema: str) -> DataFrame:
+    """The rows of all batches, also where no batch had any."""
+    return wh.read_files(table, schema).drop(BATCH)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldlens.operators.surveys import payload_column, rejection_reason
 from fieldlens.plans.store import Warehouse
 from fieldlens.schemas import INPUT_SCHEMAS
-from fieldlens.sources.survey_feed import SURVEY_COLUMNS, invalid_documents, survey_feed_ingest
+from fieldlens.sources.survey_feed import SURVEY_SCHEMA, invalid_documents, survey_feed_ingest
 from fieldlens.streaming.batches import stored, unseen, write_batch
 
 SURVEYS, SURVEY_QUARANTINE = "surveys", "survey_quarantine"
@@ -65,7 +65,7 @@ def run_survey_stream(spark: SparkSession, landing_dir: str, wh: Warehouse,
                       max_files: int = 1) -> DataFrame:
     """Process every landed document and return the stored survey rows."""
     _finish(start_survey_stream(spark, landing_dir, wh, max_files))
-    return stored(wh, SURVEYS, SURVEY_COLUMNS)
+    return stored(wh, SURVEYS, SURVEY_SCHEMA)
 
 
 def start_visit_form_stream(spark: SparkSession, landing_dir: str, wh: Warehouse,
@@ -88,4 +88,4 @@ def run_visit_form_stream(spark: SparkSession, landing_dir: str, wh: Warehouse,
                           max_files: int = 1) -> DataFrame:
     """Process every landed form and return the emitted (form_id, payload) records."""
     _finish(start_visit_form_stream(spark, landing_dir, wh, max_files))
-    return stored(wh, PAYLOADS, ["form_id", "payload"])
+    return stored(wh, PAYLOADS, "form_id long, payload string")

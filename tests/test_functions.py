@@ -63,14 +63,17 @@ def test_yoy_variance(spark, cy, ly, expected):
     assert df.select(yoy_variance("cy", "ly")).first()[0] == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("v,label,trend", [
-    (0.0, "+0.0%", "positive"), (12.34, "+12.3%", "positive"), (-0.04, "-0.0%", "negative"),
-    (0.15, "+0.2%", "positive"), (None, None, None), (-12.35, "-12.4%", "negative"),
+@pytest.mark.parametrize("cy,ly,label,trend", [
+    ("100", "100", "+0.0%", "positive"), ("5", "0", "+0.0%", "positive"),
+    ("138.75", "100", "+38.8%", "positive"), ("1001.50", "1000", "+0.2%", "positive"),
+    ("7.42", "8.00", "-7.3%", "negative"), ("9996", "10000", "-0.0%", "negative"),
+    ("50", "-100", "-150.0%", "negative"), ("-150", "-100", "+50.0%", "positive"),
+    ("9999999999999999.99", "0.01", "+99999999999999999800.0%", "positive"),
 ])
-def test_percent_label(spark, v, label, trend):
-    df = spark.createDataFrame([(v,)], "v double")
-    row = df.select(percent_label("v"), trend_label("v")).first()
-    assert (row[0], row[1]) == (label, trend)
+def test_percent_label(spark, cy, ly, label, trend):
+    df = spark.createDataFrame([(cy, ly)], "cy string, ly string").select(
+        F.col("cy").cast("decimal(18,2)").alias("cy"), F.col("ly").cast("decimal(18,2)").alias("ly"))
+    assert tuple(df.select(percent_label("cy", "ly"), trend_label("cy", "ly")).first()) == (label, trend)
 
 
 @pytest.mark.parametrize("amount,text", [
