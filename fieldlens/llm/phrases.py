@@ -6,8 +6,8 @@ longest runs are counted, and the shorter ones with which a piece of text ends.
 All shorter counts follow from the flow through the graph: a run of words occurs
 as often as the runs that prolong it, plus the times a piece ends with it.
 
-Two neighbouring words that meet too rarely for any phrase end a run as the end
-of a piece does, which keeps most of the graph from being built at all.  A run whose flow nearly
+A word that is too rare for any phrase ends a run as the end of a piece does,
+which keeps most of the graph from being built at all.  A run whose flow nearly
 all passes through one longer run lies on a path without branches; such paths
 are compacted into their longest runs, and only those are reported.
 """
@@ -33,8 +33,9 @@ MIN_COUNT = 30
 TOP = 2000
 COMPACTED = 80  # percent of a run's flow that one longer run carries on a path without branches
 PART_BYTES = 1 << 22
-FILTER_BITS = 1 << 25  # of a filter for rare words or pairs, whatever their number
+FILTER_BITS = 1 << 24  # of the filter for rare words, whatever the number of words
 TOP_PARTS = 256
+SHORT_CODES = 1 << 17  # words written as small numbers, which take less room than hashes
 
 
 def _by_language(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, bytes]]:
@@ -70,59 +71,44 @@ def count_words(texts: DataFrame) -> DataFrame:
             .groupBy("lang", "word", "text").agg(F.sum("n").alias("n")))
 
 
-def frequent_bits(frequent: DataFrame, *words: str) -> np.ndarray:
-    """A filter of fixed size that lets each row's ``words``, one or two, pass, and few others."""
-    bit = F.col(words[0]) if len(words) == 1 else F.col(words[0]).bitwiseXOR(
-        F.shiftleft(words[1], 1))
-    bit = F.pmod(bit, F.lit(FILTER_BITS))
-    rows = (frequent.select(F.floor(bit / 32).alias("at"), (bit % 32).cast("int").alias("bit"))
+def frequent_bits(words: DataFrame) -> np.ndarray:
+    """A filter of fixed size that lets every word of ``words`` pass, and few others."""
+    bit = F.pmod("word", F.lit(FILTER_BITS))
+    rows = (words.select(F.floor(bit / 32).alias("at"), (bit % 32).cast("int").alias("bit"))
             .groupBy("at").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toPandas())
     table = np.zeros(FILTER_BITS // 32, np.uint32)
     table[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).astype(np.uint32)
     return table
 
 
-def _passes(table: np.ndarray, value: np.ndarray) -> np.ndarray:
-    bit = value % np.uint64(FILTER_BITS)
-    return (table[bit >> np.uint64(5)] >> (bit & np.uint64(31)).astype(np.uint32)) & 1 > 0
+def most_frequent(words: DataFrame) -> np.ndarray:
+    """The hashes of the SHORT_CODES most frequent words; each one's code is its place, from 1."""
+    top = words.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word")
+    return top.limit(SHORT_CODES).toPandas()["word"].to_numpy(np.int64)
 
 
-def _neighbours(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words, and which words have the next one in the same piece."""
-    start, _, hashes = hash_words(data, GAPS)
-    piece = np.searchsorted(np.flatnonzero(BREAKS[np.frombuffer(data, np.uint8)]), start)
-    return hashes, np.append(piece[:-1] == piece[1:], np.zeros(len(piece[:1]), bool))
-
-
-def count_pairs(texts: DataFrame, frequent_words: np.ndarray) -> DataFrame:
-    """(lang, w1, w2, n): how often two words that pass the filter meet."""
-
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for lang, data in _by_language(batches):
-            hashes, joined = _neighbours(data)
-            known = _passes(frequent_words, hashes)
-            first = np.flatnonzero(joined[:-1] & known[:-1] & known[1:])
-            words = hashes.view(np.int64)
-            yield pd.DataFrame({"lang": lang, "w1": words[first], "w2": words[first + 1]})
-
-    return (texts.mapInPandas(pairs, "lang string, w1 long, w2 long")
-            .groupBy("lang", "w1", "w2").agg(F.count(F.lit(1)).alias("n")))
-
-
-def longest_runs(texts: DataFrame, frequent_pairs: np.ndarray) -> DataFrame:
+def longest_runs(texts: DataFrame, frequent: np.ndarray, top: np.ndarray) -> DataFrame:
     """(lang, w1..w4, n): the edges, and runs of two or three words that end a piece.
 
     From each word a run goes on to the fourth word, the end of its piece or a
-    pair that does not pass the filter; missing words are 0.
+    rare word; missing words are 0.  Words in ``top`` are given by their codes.
     """
+    order = np.argsort(top)
+    coded = top[order]
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, data in _by_language(batches):
-            hashes, joined = _neighbours(data)
-            onward = np.zeros(len(hashes) + LONGEST, bool)  # does a run reach the next word?
-            onward[:max(len(hashes) - 1, 0)] = joined[:-1] & _passes(
-                frequent_pairs, hashes[:-1] ^ (hashes[1:] << np.uint64(1)))
-            padded = np.append(hashes, np.zeros(LONGEST, np.uint64)).view(np.int64)
+            start, _, hashes = hash_words(data, GAPS)
+            piece = np.searchsorted(np.flatnonzero(BREAKS[np.frombuffer(data, np.uint8)]), start)
+            bit = hashes % np.uint64(FILTER_BITS)
+            known = (frequent[bit >> np.uint64(5)] >> (bit & np.uint64(31)).astype(np.uint32)) & 1 > 0
+            onward = np.zeros(len(hashes) + LONGEST, bool)  # does the run reach the next word?
+            onward[:max(len(hashes) - 1, 0)] = known[:-1] & known[1:] & (piece[:-1] == piece[1:])
+            words = hashes.view(np.int64)
+            if len(coded):
+                at = np.minimum(np.searchsorted(coded, words), len(coded) - 1)
+                words = np.where(coded[at] == words, order[at] + 1, words)
+            padded = np.append(words, np.zeros(LONGEST, np.int64))
             first = np.flatnonzero(onward)
             columns, reached = {"lang": lang, "w1": padded[first]}, np.ones(len(first), bool)
             for k, name in enumerate(WORDS[1:]):
@@ -173,8 +159,13 @@ def collocations(documents: DataFrame, min_count: int = MIN_COUNT, top: int = TO
     words = stage(count_words(texts).where(enough | (F.col("text") == "")), "words")
     totals = words.where("text = ''").select("lang", F.col("n").alias("all_words"))
     words = words.where((F.col("text") != "") & enough)
-    pairs = count_pairs(texts, frequent_bits(words, "word")).where(enough)
-    runs = stage(longest_runs(texts, frequent_bits(pairs, "w1", "w2")), "runs")
+    top_words = most_frequent(words)
+    runs = stage(longest_runs(texts, frequent_bits(words), top_words), "runs")
+    codes = documents.sparkSession.createDataFrame(
+        pd.DataFrame({"word": top_words, "code": np.arange(1, len(top_words) + 1)}),
+        "word long, code long")
+    words = words.join(F.broadcast(codes), "word", "left").select(
+        "lang", F.coalesce("code", "word").alias("word"), "text", "n")
 
     none = F.array().cast("array<long>")
     shorter = words.select("lang", F.col("word").alias("w1"), F.col("n").alias("a"),
