@@ -55,7 +55,6 @@ def test_table_equals_counts_of_every_phrase(spark, scale):
 
 def test_odd_texts_and_small_limits(spark, monkeypatch):
     monkeypatch.setattr(phrases, "PART_BYTES", 200)
-    monkeypatch.setattr(phrases, "SHORT_CODES", 5)
     rows = [("en", "New York is big. new york, New\tYork  city!a b c d e f"), ("en", None),
             ("en", ""), (None, "a a a a a a"), ("de", "\n.,;"), ("fr", "Été à É. a b"),
             ("en", "in new york city\x0bnew york city\rnew york city"), ("fr", "Été à É")] * 2
