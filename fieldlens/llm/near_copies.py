@@ -22,6 +22,7 @@ from fieldlens.llm.words import BASE, in_parts, mix, shingles, word_hashes
 
 WORDS = 5
 SIMILARITY = 0.8
+APART = (1 - SIMILARITY) / (1 + SIMILARITY)  # of both sizes: the differences of a link
 BANDS, ROWS = 26, 5  # a pair of similarity 0.8 shares a band with 99.997 %
 CENTRES = 4
 HASHED_IDS = 1 << 26
@@ -112,55 +113,77 @@ def candidates(members: DataFrame, centres: DataFrame) -> DataFrame:
             .select(*ordered("doc_id", "centre")).distinct())
 
 
-def shingle_counts(texts: DataFrame) -> DataFrame:
-    """(doc_id, size, common): a text's distinct shingles, and those another text has too."""
+def differences(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """(doc_id, centre, size, centre_size, far, shingle): shingles of one of both texts only.
 
-    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in (b.iloc[part] for b in batches for part in in_parts(len(b))):
-            value, doc = shingles(*word_hashes(list(batch["text"])), WORDS)
-            ids = batch["_doc"].to_numpy()[doc]
-            yield pd.DataFrame({"doc_id": ids, "shingle": value.view(np.int64)}).drop_duplicates()
+    ``far`` is their number; a pair without a difference has no row.
+    """
 
-    each = texts.select("_doc", "text").mapInPandas(listed, "doc_id long, shingle long")
-    # Shingles of one text only are counted by their owner, so a frequent one is never a join key.
-    owned = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("_n"), F.min("doc_id").alias("doc_id"))
-    alone = owned.where("_n = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("_alone"))
-    return (each.groupBy("doc_id").agg(F.count(F.lit(1)).alias("size")).join(alone, "doc_id", "left")
-            .select("doc_id", "size", (F.col("size") - F.coalesce("_alone", F.lit(0))).alias("common")))
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in (b.iloc[part] for b in batches for part in in_parts(len(b), 50)):
+            number = {t: i for i, t in enumerate({*batch["_left"], *batch["_right"]})}
+            value, doc = shingles(*word_hashes(list(number)), WORDS)
+            edges = np.searchsorted(doc, np.arange(len(number) + 1))
+            sets = [np.unique(value[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+            for row in batch.itertuples(index=False):
+                own, other = sets[number[row[2]]], sets[number[row[3]]]
+                apart = np.setxor1d(own, other, assume_unique=True)
+                yield pd.DataFrame({"doc_id": row[0], "centre": row[1], "size": len(own),
+                                    "centre_size": len(other), "far": len(apart),
+                                    "shingle": apart.view(np.int64)})
+
+    return (pairs.join(texts.select(F.col("_doc").alias("doc_id"), F.col("text").alias("_left")), "doc_id")
+            .join(texts.select(F.col("_doc").alias("centre"), F.col("text").alias("_right")), "centre")
+            .select("doc_id", "centre", "_left", "_right")
+            .mapInPandas(listed, "doc_id long, centre long, size long, centre_size long, far long,"
+                                 " shingle long"))
 
 
 def open_pairs(members: DataFrame, centres: DataFrame, compared: DataFrame,
                classes: DataFrame, texts: DataFrame) -> DataFrame:
     """(a, b): pairs that share a band, are not compared yet and could still join two classes.
 
-    Most bands lie within one class and need nothing more.  In the others, two
-    bounds rule out pairs without losing a link.  Distance (1 - similarity)
-    obeys the triangle inequality, so only documents at about the same
-    distance from the band's first centre can be alike.  And two texts have no
-    more shingles in common than either shares with any text at all.
+    Most bands lie within one class and need nothing more.  In the others, each
+    text is described by its differences from the band's first centre.  Texts
+    a and b are alike if they differ in at most APART * (|a| + |b|) shingles,
+    so they must share (far_a + far_b - APART * (|a| + |b|)) / 2 differences.
+    Of two classes, one text at least is not linked with the centre, which makes
+    that number positive.  The rarest difference that both share is then among
+    the first far - shared + 1 of either, and only these are joined.  In a crowd
+    of texts that are nearly alike, these are mostly words of one text alone.
     """
-    spans = 1 - SIMILARITY + 1e-9
     large = members.where(F.col("count") > CENTRES + 1).join(
         classes.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").select(
         "band", "doc_id", F.coalesce("component", "doc_id").alias("class"))
     split = large.groupBy("band").agg(F.min("class").alias("_low"), F.max("class").alias("_high"))
-    large = stage(large.join(split.where("_low < _high").select("band"), "band"), "split")
-    there = large.select(F.col("doc_id").alias("_doc")).distinct()
-    counts = shingle_counts(texts.join(there, "_doc", "left_semi")).where(
-        F.col("common") >= SIMILARITY * F.col("size") - 1e-6)
-    placed = large.join(centres.where("place = 1").select("band", "centre"), "band").select(
-        "band", "doc_id", "class", *ordered("doc_id", "centre"))
-    ring = stage(placed.join(compared, ["a", "b"], "left").join(counts, "doc_id").select(
-        "band", "doc_id", "class", "size", "common",
-        F.coalesce(1 - F.col("alike"), F.lit(0.0)).alias("far"))
-        .withColumn("ring", F.floor(F.col("far") / spans)), "rings")
-    other = ring.select("band", F.explode(F.expr("sequence(ring - 1, ring + 1)")).alias("ring"),
-                        *(F.col(c).alias(f"_{c}") for c in ("doc_id", "class", "size", "common", "far")))
-    least = SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("_size")) - 1e-6
-    return (ring.join(other, ["band", "ring"])
-            .where((F.col("class") < F.col("_class"))
-                   & (F.abs(F.col("far") - F.col("_far")) <= spans)
-                   & (F.least("common", "_common") >= least))
+    near = (large.join(split.where("_low < _high").select("band"), "band")
+            .join(centres.where("place = 1").select("band", "centre"), "band")
+            .where("doc_id <> centre").select("doc_id", "centre", "class").distinct())
+    near = stage(near, "split")
+    apart = stage(differences(near.select("doc_id", "centre"), texts), "differences")
+    often = apart.groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    rarest = Window.partitionBy("centre", "doc_id").orderBy(F.coalesce("_n", F.lit(1)), "shingle")
+    # The fewest differences shared with any text that is not linked with the centre ...
+    few = (F.col("far") + APART * (F.col("centre_size") - F.col("size"))) / 2
+    # ... and those that such a text shares with any other.
+    fewest = F.col("far") - APART * (1 + 1 / SIMILARITY) * F.col("size")
+    last = {name: F.col("far") + 1 - F.greatest(F.lit(1), F.ceil(least - 1e-6))
+            for name, least in (("_short", few), ("_long", fewest))}
+    keys = (apart.join(often, ["centre", "shingle"], "left")
+            .withColumn("at", F.row_number().over(rarest)).where("_n > 1")
+            .withColumn("linked", F.col("far") <= APART * (F.col("size") + F.col("centre_size")) + 1e-6)
+            .withColumns(last).where("at <= _short OR (NOT linked AND at <= _long)")
+            .join(near, ["doc_id", "centre"]))
+    keys = stage(keys.select("centre", "shingle", "doc_id", "class", "size", "far", "at", "linked",
+                             (F.col("at") <= F.col("_short")).alias("short")), "rare")
+    other = keys.where("NOT linked").select(
+        "centre", "shingle", *(F.col(c).alias(f"_{c}") for c in ("doc_id", "class", "size", "far", "at")))
+    shared = (F.col("far") + F.col("_far") - APART * (F.col("size") + F.col("_size"))) / 2 - 1e-6
+    return (keys.where("short").join(other, ["centre", "shingle"])
+            .where((F.col("class") != F.col("_class"))
+                   & (F.col("at") <= F.col("far") - shared + 1)
+                   & (F.col("_at") <= F.col("_far") - shared + 1)
+                   & (shared <= F.least("far", "_far")))
             .select(*ordered("doc_id", "_doc_id")).distinct()
             .join(compared, ["a", "b"], "left_anti"))
 
