@@ -17,7 +17,7 @@ from fieldlens.operators import detail, quality, reports, scope, summary, survey
 from fieldlens.operators.bundle import user_bundle as build_user_bundle
 from fieldlens.operators.bundle import user_login as login_answer
 from fieldlens.operators.sales import loaded_lines, trimmed_lines
-from fieldlens.plans import layout, loads, portal, refresh
+from fieldlens.plans import history, layout, loads, portal, refresh
 from fieldlens.plans.csv_import import csv_import as import_csv_lines
 from fieldlens.plans.store import Warehouse, new_warehouse_path
 from fieldlens.sources.export import json_export, json_lines_export
@@ -189,6 +189,28 @@ def migration_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.migration_check(t.master_extract, t.sales_feed)
 
 
+def decline_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.decline_drivers(t.sales_feed, t.products)
+
+
+def month_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.month_completeness(Tables(spark, tables_dir).sales_feed)
+
+
+def visibility_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.visibility_gaps(t.sales_feed, t.app_users, t.salesmen, t.supervisors)
+
+
+def master_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the wide master, split it into the normalised tables and join them again."""
+    wh = _warehouse(spark, "master_normalize")
+    loads.load_master(Tables(spark, tables_dir).master_extract, wh)
+    history.normalize_master(wh.read("master"), wh)
+    return history.history_lines(wh)
+
+
 # ---------------------------------------------------------------- checks
 
 def dimension_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:

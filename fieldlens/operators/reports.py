@@ -1,5 +1,6 @@
-"""Management figures: company sales by month, teams against their targets, and
-whether the old wide master still differs from the sales table.
+"""Management figures: company sales by month, teams against their targets, brands
+behind falling customers, lines that nobody sees, late deliveries, and whether
+the old wide master still differs from the sales table.
 
 Sales are first reduced to the finest grain a report needs, and only then meet
 labels, users or dimensions, so a large customer or dimension member is summed
@@ -8,15 +9,18 @@ before anything is shuffled for it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldlens.functions.dates import parse_sale_date
 from fieldlens.functions.numbers import money_sum, yoy_variance
 from fieldlens.functions.text import trim_ws
 from fieldlens.operators.sales import (
+    KEY,
     customer_labels,
     loaded_lines,
     product_labels,
+    quarantine_reason,
     trimmed_lines,
 )
 from fieldlens.operators.scope import (
@@ -115,3 +119,79 @@ def migration_check(extract: DataFrame, feed: DataFrame) -> DataFrame:
     return both.withColumn("status", F.when(F.col("new_lines") == 0, "only_old")
                            .when(F.col("old_lines") == 0, "only_new").when(same, "equal")
                            .otherwise("different"))
+
+
+def decline_drivers(feed: DataFrame, products: DataFrame) -> DataFrame:
+    """The brands of every customer who buys less than last year, worst first.
+
+    Growing brands are listed too, so that ``share_pct`` adds up to 100.
+    """
+    lines = loaded_lines(feed, ["customer_code", "product_id", "act_cy", "act_ly"])
+    brands = (_sums(lines, "customer_code", "product_id")
+              .join(product_labels(products), "product_id", "left")
+              .groupBy("customer_code", "brand")
+              .agg(money_sum("cy").alias("total_cy"), money_sum("ly").alias("total_ly"))
+              .withColumn("change", (F.col("total_cy") - F.col("total_ly")).cast("decimal(18,2)")))
+    customer = Window.partitionBy("customer_code")
+    worst = customer.orderBy("change", F.asc_nulls_first("brand"))
+    return (brands.withColumn("_whole", F.sum("change").over(customer)).filter("_whole < 0")
+            .select("customer_code", F.row_number().over(worst).alias("pos"), "brand", "total_cy",
+                    "total_ly", "change",
+                    (F.col("change").cast("double") / F.col("_whole").cast("double") * 100)
+                    .alias("share_pct")))
+
+
+def month_completeness(feed: DataFrame) -> DataFrame:
+    """How far each month's sales were known after every day of deliveries.
+
+    A line counts from the day it first arrived, so a file that is delivered
+    again changes nothing.
+    """
+    codes = ["customer_code", "salesman_code", "product_id"]
+    first = feed.groupBy(*KEY, *codes, "day_date", "act_cy").agg(F.min("received_at").alias("arrived"))
+    days = (first.withColumns({c: trim_ws(c) for c in codes}).filter(quarantine_reason().isNull())
+            .select(F.trunc(parse_sale_date("day_date"), "month").alias("month"),
+                    F.to_date("arrived").alias("arrival_day"), "act_cy")
+            .filter("month IS NOT NULL").groupBy("month", "arrival_day")
+            .agg(F.count(F.lit(1)).alias("line_count"), money_sum("act_cy").alias("total_cy")))
+    month = Window.partitionBy("month")
+    so_far = month.orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, 0)
+    whole = F.sum("total_cy").over(month).cast("double")
+    known = F.sum("total_cy").over(so_far).cast("decimal(18,2)")
+    return (days.withColumns({"known_lines": F.sum("line_count").over(so_far), "known_cy": known,
+                              "_whole": whole})
+            .withColumn("known_pct", F.when(F.col("_whole") != 0,
+                                            F.col("known_cy").cast("double") / F.col("_whole") * 100))
+            .drop("_whole"))
+
+
+def visibility_gaps(feed: DataFrame, app_users: DataFrame, salesmen: DataFrame,
+                    supervisors: DataFrame) -> DataFrame:
+    """Per salesman code, the lines that no salesman, supervisor or bsm sees.
+
+    Who sees a line depends on its two codes alone, so lines are counted per pair
+    of codes and each pair is marked with the roles that see it.
+    """
+    known = users(app_users)
+    lines = trimmed_lines(feed, ["salesman_code", "supervisor_code", "act_cy"])
+    pairs = lines.groupBy("salesman_code", "supervisor_code").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("act_cy").alias("cy"))
+    team = (org_bridge(known, salesmen, supervisors).join(known.select("user_code", "role"), "user_code")
+            .groupBy("salesman_code")
+            .agg(*(F.bool_or(F.col("role") == role).alias(role) for role in HIERARCHY_ROLES)))
+    own = known.filter(F.col("role") == BSM).select(F.col("user_code").alias("supervisor_code"),
+                                                    F.lit(True).alias("_own"))
+    seen = {role: F.coalesce(role, F.lit(False)) for role in HIERARCHY_ROLES}
+    seen[BSM] = seen[BSM] | F.col("_own").isNotNull()
+    marked = (pairs.join(team, "salesman_code", "left").join(own, "supervisor_code", "left")
+              .withColumns(seen))
+    hidden = ~(F.col(SALESMAN) | F.col(SUPERVISOR) | F.col(BSM))
+
+    def lines_where(gap):
+        return F.sum(F.when(gap, F.col("lines")).otherwise(0)).cast("long")
+
+    return marked.groupBy("salesman_code").agg(
+        F.sum("lines").cast("long").alias("line_count"), money_sum("cy").alias("total_cy"),
+        *(lines_where(~F.col(role)).alias(f"no_{role}") for role in (SALESMAN, SUPERVISOR, BSM)),
+        lines_where(hidden).alias("hidden_lines"),
+        money_sum(F.when(hidden, F.col("cy"))).alias("hidden_cy"))
