@@ -127,9 +127,7 @@ def summary_upsert(spark: SparkSession, tables_dir: str, cutoff: str = EXAMPLE_C
     feed = t.sales_feed
     before = feed.filter(F.col("received_at") < F.lit(cutoff).cast("timestamp"))
     after = feed.filter(F.col("received_at") >= F.lit(cutoff).cast("timestamp"))
-    old_lines = _summary_lines(before)
-    wh.replace(refresh.SUMMARY, refresh.build_summary(old_lines, t.customers, t.salesmen))
-    refresh.record_summary_files(old_lines, wh)
+    refresh.start_summary(_summary_lines(before), t.customers, t.salesmen, wh)
     return refresh.summary_upsert(_summary_lines(after), t.customers, t.salesmen, wh)
 
 

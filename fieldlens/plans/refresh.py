@@ -5,6 +5,7 @@ daily refresh that loads new files, replaces the hierarchy and reports.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,6 @@ from fieldlens.functions.text import is_blank
 from fieldlens.operators.quality import CHECKS
 from fieldlens.operators.summary import label_summary, summarize_lines
 from fieldlens.plans.loads import (
-    FILE_LOG_SCHEMA,
     SALES,
     load_sales_files,
     commit_snapshots,
@@ -24,7 +24,9 @@ from fieldlens.plans.store import Warehouse
 from fieldlens.schemas import SUMMARY_COLUMNS
 
 SUMMARY = "customer_summary"
-SUMMARY_FILES = "customer_summary_files"
+SUMMARY_LINES = "customer_summary_lines"
+MERGES = "merges"  # in the metadata of customer_code: the merges that a stored summary holds
+LINES_SCHEMA = "file_name string, line_no long, merge string"
 # Bookkeeping kept beside the summary so it can be merged without a rebuild.
 CY_VALUES = "_cy_values"
 PAIR = ["customer_code", "salesman_code"]
@@ -52,25 +54,41 @@ def summary_refresh(sales: DataFrame, customers: DataFrame, salesmen: DataFrame,
     return wh.read(SUMMARY).select(*SUMMARY_COLUMNS, "last_refresh")
 
 
-def record_summary_files(files: DataFrame, wh: Warehouse) -> None:
-    wh.append(SUMMARY_FILES, files.select("file_name").distinct()
-              .withColumn("loaded_at", F.current_timestamp()))
+def start_summary(lines: DataFrame, customers: DataFrame, salesmen: DataFrame, wh: Warehouse) -> None:
+    """Store the summary of ``lines`` as the one that later merges add to."""
+    _store_merge(build_summary(lines, customers, salesmen), lines, wh, [])
+
+
+def _store_merge(merged: DataFrame, lines: DataFrame, wh: Warehouse, before: list[str]) -> None:
+    """Store a summary that names the merges it holds, after listing the lines of the last one.
+
+    A merge counts once a stored summary names it, so lines that a stopped job
+    listed are merged by the next run.
+    """
+    merge = uuid.uuid4().hex
+    wh.append(SUMMARY_LINES, lines.select("file_name", "line_no", F.lit(merge).alias("merge")), "merge")
+    named = F.col("customer_code").alias("customer_code", metadata={MERGES: [*before, merge]})
+    wh.replace(SUMMARY, merged.withColumn("customer_code", named))
 
 
 def summary_upsert(new_lines: DataFrame, customers: DataFrame, salesmen: DataFrame,
                    wh: Warehouse) -> DataFrame:
-    """Merge the lines of newly arrived files into the stored summary.
+    """Merge newly arrived lines into the stored summary.
 
+    The summary is one that ``start_summary`` or an earlier merge stored;
     ``new_lines`` are loaded sales lines (trimmed, one per file and line).
-    Files already merged are skipped.  Only the (customer, salesman) pairs the
+    Lines already merged are skipped, so a file may arrive in parts or again.
+    Only the (customer, salesman) pairs the
     new lines touch are recomputed: their stored totals and the new lines'
     totals are combined (sums and counts add, maxima take the larger), labels
     are looked up again, and every other stored row is carried over as it
-    was.  The merged table is written as a new version and the merged files
-    are recorded, so a rerun adds nothing.
+    was.  The merged table is written as a new version that names its merges,
+    so a rerun adds nothing.
     """
-    done = wh.read_files(SUMMARY_FILES, FILE_LOG_SCHEMA).select("file_name").distinct()
-    fresh = new_lines.join(done, "file_name", "left_anti")
+    merges = wh.read(SUMMARY).schema["customer_code"].metadata.get(MERGES, [])
+    done = (wh.read_files(SUMMARY_LINES, LINES_SCHEMA).filter(F.col("merge").isin(merges))
+            .select("file_name", "line_no"))
+    fresh = new_lines.join(done, ["file_name", "line_no"], "left_anti")
     delta = summarize_lines(_keyed(fresh))
     old = wh.read(SUMMARY)
     touched = delta.select(*PAIR)
@@ -87,9 +105,7 @@ def summary_upsert(new_lines: DataFrame, customers: DataFrame, salesmen: DataFra
         combined.select(*PAIR, CY_VALUES), PAIR)
     kept = old.join(touched, PAIR, "left_anti")
     cols = [*SUMMARY_COLUMNS, CY_VALUES]
-    merged = kept.select(*cols).unionByName(relabelled.select(*cols))
-    wh.replace(SUMMARY, merged)
-    record_summary_files(fresh, wh)
+    _store_merge(kept.select(*cols).unionByName(relabelled.select(*cols)), fresh, wh, merges)
     return wh.read(SUMMARY).select(*SUMMARY_COLUMNS)
 
 

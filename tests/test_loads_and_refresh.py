@@ -77,9 +77,7 @@ def test_summary_upsert_equals_full_rebuild(spark, cutoff):
     wh = fresh_warehouse(spark)
     feed = t.sales_feed
     ts = F.lit(cutoff).cast("timestamp")
-    old = summary_lines(feed.filter(F.col("received_at") < ts))
-    wh.replace(refresh.SUMMARY, refresh.build_summary(old, t.customers, t.salesmen))
-    refresh.record_summary_files(old, wh)
+    refresh.start_summary(summary_lines(feed.filter(F.col("received_at") < ts)), t.customers, t.salesmen, wh)
     new = summary_lines(feed.filter(F.col("received_at") >= ts))
     merged = refresh.summary_upsert(new, t.customers, t.salesmen, wh)
     full = summary.customer_summary(feed, t.customers, t.salesmen)
@@ -88,6 +86,22 @@ def test_summary_upsert_equals_full_rebuild(spark, cutoff):
     assert_same_rows(again.collect(), full.collect())
 
 
+def test_summary_takes_files_in_parts_and_after_a_stop(spark, monkeypatch):
+    t = Tables(spark, data_dir(SMALL))
+    wh = fresh_warehouse(spark)
+    part = F.pmod("line_no", F.lit(3))
+    refresh.start_summary(summary_lines(t.sales_feed.filter(part == 0)), t.customers, t.salesmen, wh)
+    second = summary_lines(t.sales_feed.filter(part == 1))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Warehouse, "replace", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            refresh.summary_upsert(second, t.customers, t.salesmen, wh)
+    refresh.summary_upsert(second, t.customers, t.salesmen, wh)
+    merged = refresh.summary_upsert(summary_lines(t.sales_feed), t.customers, t.salesmen, wh)
+    full = summary.customer_summary(t.sales_feed, t.customers, t.salesmen)
+    assert_same_rows(merged.collect(), full.collect())
+
+
 def test_snapshot_replace_twice_is_stable(spark):
     t = Tables(spark, data_dir(SMALL))
     wh = fresh_warehouse(spark)
