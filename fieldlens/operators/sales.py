@@ -8,9 +8,10 @@ line numbers are real sales and are always kept.
 De-duplication is a ``distinct`` over only the columns a job needs (always
 including file_name and line_no).  Because copies are identical in every
 column, that equals one row per (file_name, line_no); it plans as a hash
-aggregate whose map-side step collapses copies before the shuffle, where
-``dropDuplicates`` on the key would need a sort-based ``first()`` for the
-string columns.  Jobs over the loaded sales table (one partition per
+aggregate, where ``dropDuplicates`` on the key would need a sort-based
+``first()`` for the string columns.  Lines are dealt out by their key first:
+few of them are copies, so a step before the shuffle would only hold every
+line that a task reads in memory.  Jobs over the loaded sales table (one partition per
 delivered file, already de-duplicated by the loader) skip this step.
 """
 
@@ -31,10 +32,13 @@ MAX_SALES_CODE = 50
 DAILY_FILE_PREFIX = "sales_daily_"
 
 
-def distinct_lines(feed: DataFrame, cols: Sequence[str] = ()) -> DataFrame:
-    """One row per (file_name, line_no), keeping only ``cols`` besides the key."""
-    keep = list(KEY) + [c for c in cols if c not in KEY]
-    return feed.select(*keep).distinct()
+def distinct_lines(feed: DataFrame, cols: Sequence[str] = (), ranged: bool = False) -> DataFrame:
+    """One row per (file_name, line_no), keeping only ``cols`` besides the key.
+
+    With ``ranged`` every partition holds a range of keys, as files are stored.
+    """
+    lines = feed.select(*KEY, *[c for c in cols if c not in KEY])
+    return (lines.repartitionByRange(*KEY) if ranged else lines.repartition(*KEY)).distinct()
 
 
 def trimmed_lines(feed: DataFrame, cols: Sequence[str] = ()) -> DataFrame:
@@ -69,7 +73,8 @@ def quarantine_reason() -> F.Column:
     )
 
 
-def staged_lines(feed: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+def staged_lines(feed: DataFrame, cols: Sequence[str] | None = None,
+                 ranged: bool = False) -> DataFrame:
     """Every distinct delivered line prepared for storage, with a ``reason`` column.
 
     Codes are trimmed, daily files get 0 for the l3s/l6s columns they lack,
@@ -78,6 +83,7 @@ def staged_lines(feed: DataFrame, cols: Sequence[str] | None = None) -> DataFram
     of the file gave is kept.  ``cols`` limits the
     output to the key, those columns and ``reason``; the de-duplication then
     only carries the columns needed, since ``distinct`` blocks column pruning.
+    ``ranged`` is that of ``distinct_lines``.
     """
     want = [c for c in (cols or SALES_COLUMNS) if c not in KEY]
     need = set(want) | {"customer_code", "salesman_code", "product_id"}
@@ -85,7 +91,7 @@ def staged_lines(feed: DataFrame, cols: Sequence[str] | None = None) -> DataFram
         need.add("day_date")
     raw = [c for c in SALES_COLUMNS if c != "sale_date" and (c in need or c in KEY)]
     unread = F.col("reason") if "reason" in feed.columns else F.lit(None).cast("string")
-    lines = distinct_lines(feed.withColumn("_unread", unread), [*raw, "_unread"])
+    lines = distinct_lines(feed.withColumn("_unread", unread), [*raw, "_unread"], ranged)
     daily = F.col("file_name").startswith(DAILY_FILE_PREFIX)
     zero = F.lit(0).cast("decimal(18,2)")
     derived = {c: trim_ws(c) for c in SALES_CODES if c in need}

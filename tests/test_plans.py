@@ -7,6 +7,7 @@ import pytest
 
 from fieldlens import jobs
 from fieldlens.operators import detail
+from fieldlens.operators.sales import distinct_lines
 from fieldlens.sources.tables import table_scan
 
 from conftest import data_dir
@@ -40,3 +41,9 @@ def test_customer_filter_reaches_the_scan(spark):
     text = plan_text(detail.customer_lines(feed, "K0000001"))
     assert "StringContains(customer_code,K0000001)" in text
     assert "ReadSchema" in text
+
+
+def test_lines_are_dealt_out_before_copies_are_dropped(spark):
+    text = plan_text(distinct_lines(table_scan(spark, data_dir("sf0.001"), "sales_feed"), ["act_cy"]))
+    assert text.count("Exchange") == 1
+    assert text.rindex("HashAggregate") < text.index("Exchange")
