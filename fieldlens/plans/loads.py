@@ -53,14 +53,17 @@ def load_sales_files(feed: DataFrame, wh: Warehouse, report: bool = True) -> Sal
     tables are counted afterwards.
     """
     spark = wh.spark
-    files = feed.select("file_name").distinct()
-    stored = (stored_sales(wh).select(*KEY)
-              .union(quarantined_sales(wh).select(*KEY)).join(files, "file_name", "left_semi"))
+    if wh.has_batches(SALES) or wh.has_batches(SALES_QUARANTINE):
+        files = feed.select("file_name").distinct()
+        stored = (stored_sales(wh).select(*KEY)
+                  .union(quarantined_sales(wh).select(*KEY)).join(files, "file_name", "left_semi"))
+        lines = staged_lines(feed).join(stored, KEY, "left_anti").repartitionByRange(*KEY)
+    else:
+        lines = staged_lines(feed, ranged=True)
     # Staged under a new name each time: the split into stored and quarantined
     # rows reads a written table, and a stopped run leaves nothing in the way.
     staged_path = wh.path(f"_staging/{SALES}-{uuid.uuid4().hex}")
-    (staged_lines(feed).join(stored, KEY, "left_anti").repartitionByRange(*KEY)
-     .write.parquet(staged_path))
+    lines.write.parquet(staged_path)
     staged = spark.read.schema(QUARANTINE_SCHEMA).parquet(staged_path)
     bad = staged.filter(F.col("reason").isNotNull())
     wh.append(SALES_QUARANTINE, bad, "file_name")

@@ -7,7 +7,7 @@ import pytest
 
 from fieldlens import jobs
 from fieldlens.operators import detail
-from fieldlens.operators.sales import distinct_lines
+from fieldlens.operators.sales import distinct_lines, staged_lines
 from fieldlens.sources.tables import table_scan
 
 from conftest import data_dir
@@ -47,3 +47,9 @@ def test_lines_are_dealt_out_before_copies_are_dropped(spark):
     text = plan_text(distinct_lines(table_scan(spark, data_dir("sf0.001"), "sales_feed"), ["act_cy"]))
     assert text.count("Exchange") == 1
     assert text.rindex("HashAggregate") < text.index("Exchange")
+
+
+def test_stored_lines_are_shuffled_once(spark):
+    feed = table_scan(spark, data_dir("sf0.001"), "sales_feed")
+    text = plan_text(staged_lines(feed, ranged=True))
+    assert text.count("Exchange") == text.count("Exchange rangepartitioning(file_name") == 1
