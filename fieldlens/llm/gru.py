@@ -1,4 +1,8 @@
-"""A small gated recurrent word model in numpy with a class-factored softmax.
+"""A small gated recurrent word model in numpy with a binary tree of words as output.
+
+A word is predicted by the turns on the way from the tree's root to its leaf, so
+the work for one word grows with the logarithm of the vocabulary.  The tree is a
+Huffman tree: frequent words have short ways.
 
 Texts run side by side in streams.  The state of a text is carried from window
 to window, so its likelihood covers the whole text; gradients end at the
@@ -12,10 +16,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-WIDTH = 8  # recurrent units
-CLASS_WORDS = 32  # words of one class
-CLASSES = 32
-WORDS = CLASS_WORDS * CLASSES  # known words; the number after them stands for all others
+WIDTH = 8  # recurrent units, and numbers that describe a preceding word
+WORDS = 1 << 17  # known words; the number after them stands for all others
 REST = WORDS
 STREAMS = 512
 WINDOW = 24  # steps that gradients reach back
@@ -24,15 +26,49 @@ RATE = 0.01
 
 
 class Gru(NamedTuple):
-    """Weights.  ``inputs`` holds the gates' input by preceding word, and one row
-    more for the beginning of a text."""
+    """Weights, and the tree of words.  ``words`` describes each word as a preceding
+    one, with one row more for the beginning of a text."""
 
-    inputs: np.ndarray  # (WORDS + 2) x 3 WIDTH
+    words: np.ndarray  # (WORDS + 2) x WIDTH
+    inputs: np.ndarray  # WIDTH x 3 WIDTH
     state: np.ndarray  # WIDTH x 3 WIDTH
-    classes: np.ndarray  # WIDTH x (CLASSES + 1), the last class is REST alone
-    class_bias: np.ndarray
-    words: np.ndarray  # CLASSES x WIDTH x CLASS_WORDS
-    word_bias: np.ndarray
+    turns: np.ndarray  # WORDS x WIDTH, by inner node
+    bias: np.ndarray  # WORDS
+    above: np.ndarray  # by leaf, then by inner node: 2 x the node above + the side, -1 for the root
+    depth: np.ndarray  # by leaf
+
+    def weights(self) -> tuple[np.ndarray, ...]:
+        return self[:5]
+
+    def copy(self) -> Gru:
+        """A model that can be trained without changing this one."""
+        return Gru(*(w.copy() for w in self.weights()), self.above, self.depth)
+
+
+def word_tree(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``above`` and ``depth`` of the Huffman tree of ``counts``, and the share of side 1 by node."""
+    leaves = len(counts)
+    order = np.argsort(counts, kind="stable").tolist()
+    size = [*counts.tolist(), *[0.0] * (leaves - 1)]
+    above = np.full(2 * leaves - 1, -1, np.int32)
+    share = np.zeros(leaves - 1)
+    leaf, inner = 0, leaves  # the smallest of either kind without a node above
+    for node in range(leaves, 2 * leaves - 1):
+        pair = []
+        for _ in (0, 1):
+            if leaf < leaves and (inner == node or size[order[leaf]] <= size[inner]):
+                pair.append(order[leaf])
+                leaf += 1
+            else:
+                pair.append(inner)
+                inner += 1
+        size[node] = size[pair[0]] + size[pair[1]]
+        share[node - leaves] = size[pair[1]] / size[node]
+        above[pair[0]], above[pair[1]] = 2 * (node - leaves), 2 * (node - leaves) + 1
+    depth = np.zeros(2 * leaves - 1, np.int32)
+    for node in range(2 * leaves - 3, leaves - 1, -1):
+        depth[node] = depth[leaves + (above[node] >> 1)] + 1
+    return above, depth[leaves + (above[:leaves] >> 1)] + 1, share
 
 
 def start_model(counts: np.ndarray, rest: int, seed: int = 0) -> Gru:
@@ -45,14 +81,13 @@ def start_model(counts: np.ndarray, rest: int, seed: int = 0) -> Gru:
     def small(*shape: int) -> np.ndarray:
         return draw.normal(0, 0.1, shape).astype(np.float32)
 
-    each = np.full(WORDS, 1e-3)
+    each = np.full(WORDS + 1, 1e-3)
     each[:len(counts)] += counts
-    by_class = each.reshape(CLASSES, CLASS_WORDS)
-    total = np.append(by_class.sum(1), rest + 1e-3)
-    return Gru(small(WORDS + 2, 3 * WIDTH), small(WIDTH, 3 * WIDTH), small(WIDTH, CLASSES + 1),
-               np.log(total / total.sum()).astype(np.float32),
-               small(CLASSES, WIDTH, CLASS_WORDS),
-               np.log(by_class / by_class.sum(1, keepdims=True)).astype(np.float32))
+    each[REST] += rest
+    above, depth, share = word_tree(each)
+    return Gru(small(WORDS + 2, WIDTH), small(WIDTH, 3 * WIDTH), small(WIDTH, 3 * WIDTH),
+               np.zeros((WORDS, WIDTH), np.float32),
+               np.log(share / (1 - share)).astype(np.float32), above, depth)
 
 
 def streams(first: np.ndarray, count: int = STREAMS) -> tuple[np.ndarray, np.ndarray]:
@@ -94,39 +129,42 @@ def power(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(1, keepdims=True)
-    x = power(x)
-    x /= x.sum(1, keepdims=True)
-    return x
-
-
-def _outputs(net: Gru, states: np.ndarray, target: np.ndarray, grads: Gru | None):
-    """Log-likelihood of each target, and with ``grads`` the gradient by state."""
-    group = target // CLASS_WORDS
-    rows = np.arange(len(target))
-    p = _softmax(states @ net.classes + net.class_bias)
-    like = np.log(p[rows, group] + 1e-30)
-    back = None
-    if grads is not None:
-        p[rows, group] -= 1
-        back = p @ net.classes.T
-        grads.classes[:] = states.T @ p
-        grads.class_bias[:] = p.sum(0)
-    order = np.argsort(group, kind="stable")
-    edges = np.searchsorted(group[order], np.arange(CLASSES + 1))
-    for c in np.flatnonzero(np.diff(edges)):
-        mine = order[edges[c]:edges[c + 1]]
-        s, w = states[mine], target[mine] - c * CLASS_WORDS
-        q = _softmax(s @ net.words[c] + net.word_bias[c])
-        at = np.arange(len(mine))
-        like[mine] += np.log(q[at, w] + 1e-30)
-        if grads is not None:
-            q[at, w] -= 1
-            back[mine] += q @ net.words[c].T
-            grads.words[c] = s.T @ q
-            grads.word_bias[c] = q.sum(0)
-    return like, back
+def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ``rows`` and the sum of the values of each."""
+    order = np.argsort(rows)
+    rows = rows[order]
+    edge = np.flatnonzero(np.diff(rows, prepend=-1))
+    return rows[edge], np.add.reduceat(values.take(order, 0), edge)
+
+
+def _outputs(net: Gru, states: np.ndarray, target: np.ndarray, train: bool):
+    """Log-likelihood of each target; to ``train`` also the gradients by state and by node,
+    the latter with that of the bias as last column."""
+    order = np.argsort(-net.depth[target])
+    s, at = states.take(order, 0), net.above.take(target[order])
+    going = len(order) - np.cumsum(np.bincount(net.depth[target]))  # longer ways than 0, 1, 2...
+    like, back = np.zeros(len(s), np.float32), np.zeros_like(s)
+    nodes, by_node = [], []
+    for n in going[:-1]:
+        node, side = at[:n] >> 1, (at[:n] & 1).astype(np.float32)
+        w = net.turns.take(node, 0)
+        turn = np.einsum("ij,ij->i", s[:n], w) + net.bias.take(node)
+        other = np.exp(np.clip(-turn, -30, 30))
+        like[:n] += np.log((side + (1 - side) * other) / (1 + other))
+        if train:
+            wrong = 1 / (1 + other) - side
+            back[:n] += wrong[:, None] * w
+            change = np.empty((n, WIDTH + 1), np.float32)
+            np.multiply(s[:n], wrong[:, None], out=change[:, :WIDTH])
+            change[:, WIDTH] = wrong
+            nodes.append(node)
+            by_node.append(change)
+        at = net.above.take(WORDS + 1 + node)
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    if not train:
+        return like[place], None, None
+    return like[place], back.take(place, 0), _summed(np.concatenate(nodes), np.concatenate(by_node))
 
 
 def run(net: Gru, ids: np.ndarray, first: np.ndarray, train: bool = False) -> np.ndarray:
@@ -138,36 +176,39 @@ def run(net: Gru, ids: np.ndarray, first: np.ndarray, train: bool = False) -> np
     like = np.zeros(len(ids), np.float32)
     state = np.zeros((place.shape[1], WIDTH), np.float32)
     before = np.full(place.shape[1], WORDS + 1)
-    moments = [(np.zeros_like(w), np.zeros_like(w)) for w in net] if train else []
+    moments = [(np.zeros_like(w), np.zeros_like(w)) for w in net.weights()] if train else []
     length = WINDOW if train else SCORED
     for step, t in enumerate(range(0, len(place), length), 1):
         window = place[t:t + length]
         live = window >= 0
         target = np.where(live, ids[window], 0)
-        kept, inputs, states = [], [], np.empty((*window.shape, WIDTH), np.float32)
-        for k in range(len(window)):
+        word = np.concatenate([before[None], target[:-1]])
+        word[begins[t:t + length]] = WORDS + 1
+        before = target[-1]
+        known = net.words.take(word.ravel(), 0)
+        inputs = (known @ net.inputs).reshape(*word.shape, 3 * WIDTH)
+        kept, states = [], np.empty((*window.shape, WIDTH), np.float32)
+        for k, x in enumerate(inputs):
             new = np.flatnonzero(begins[t + k])
             if len(new):
-                before, state = before.copy(), state.copy()
-                before[new], state[new] = WORDS + 1, 0
-            x, a = net.inputs[before], state @ net.state
+                state = state.copy()
+                state[new] = 0
+            a = state @ net.state
             gates = 1 / (1 + power(np.minimum(-x[:, :2 * WIDTH] - a[:, :2 * WIDTH], 30)))
             z, r, an = gates[:, :WIDTH], gates[:, WIDTH:], a[:, 2 * WIDTH:]
             n = np.tanh(x[:, 2 * WIDTH:] + r * an)
             if train:
                 kept.append((state, z, r, n, an, new))
-                inputs.append(before)
             state = n + z * (state - n)
             states[k] = state
-            before = target[k]
-        flat, rows = states[live], target[live]
+        there = np.flatnonzero(live)
+        rows = target.ravel()[there]
+        like[window.ravel()[there]], back, by_node = _outputs(
+            net, states.reshape(-1, WIDTH).take(there, 0), rows, train)
         if not train:
-            like[window[live]] = _outputs(net, flat, rows, None)[0]
             continue
-        grads = Gru(*(np.zeros_like(w) for w in net))
-        like[window[live]], back = _outputs(net, flat, rows, grads)
         down = np.zeros_like(states)
-        down[live] = back
+        down.reshape(-1, WIDTH)[there] = back
         later = np.zeros_like(state)
         to_inputs = np.empty((*window.shape, 3 * WIDTH), np.float32)
         to_states = np.empty_like(to_inputs)
@@ -184,15 +225,18 @@ def run(net: Gru, ids: np.ndarray, first: np.ndarray, train: bool = False) -> np
             by_state[:, 2 * WIDTH:] *= r
             later = d * z + by_state @ net.state.T
             later[new] = 0
-        grads.state[:] = np.concatenate([k[0] for k in kept]).T @ to_states.reshape(-1, 3 * WIDTH)
-        word = np.concatenate(inputs)
-        order = np.argsort(word, kind="stable")
-        edge = np.flatnonzero(np.diff(word[order], prepend=-1))
-        grads.inputs[word[order][edge]] = np.add.reduceat(
-            to_inputs.reshape(-1, 3 * WIDTH)[order], edge)
-        for w, g, (m, v) in zip(net, grads, moments, strict=True):
-            g /= max(len(rows), 1)
-            m += 0.1 * (g - m)
-            v += 0.01 * (g * g - v)
-            w -= RATE * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-6)
+        to_inputs = to_inputs.reshape(-1, 3 * WIDTH)
+        used, by_word = _summed(word.ravel(), to_inputs @ net.inputs.T)
+        node, by_node = by_node
+        every = np.arange(WIDTH)
+        grads = [(used, by_word), (every, known.T @ to_inputs),
+                 (every, np.concatenate([k[0] for k in kept]).T @ to_states.reshape(-1, 3 * WIDTH)),
+                 (node, by_node[:, :WIDTH]), (node, by_node[:, WIDTH])]
+        for w, (at, g), (m, v) in zip(net.weights(), grads, moments, strict=True):
+            g = g / np.float32(max(len(rows), 1))
+            mean, square = m.take(at, 0), v.take(at, 0)
+            mean += 0.1 * (g - mean)
+            square += 0.01 * (g * g - square)
+            m[at], v[at] = mean, square
+            w[at] -= RATE / (1 - 0.9 ** step) * mean / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
     return like

@@ -1,8 +1,8 @@
 """Scoring whole documents with a gated recurrent language model.
 
-Word counts are taken over all training documents.  The most frequent words are
-known to the recurrent model; any other word is predicted as such and then
-weighed by its own count.  All training documents also train the weights: each
+Word counts are taken over all training documents.  The 131,072 most frequent
+words are known to the recurrent model, each by itself; any other word is
+predicted as a rare one and then weighed by its own count.  All training documents also train the weights: each
 task passes over its part from common weights, and the results are averaged.
 """
 
@@ -21,20 +21,22 @@ from fieldlens.llm.tables import stage
 from fieldlens.llm.words import word_hashes
 
 END = np.uint64(0)  # closes every text and counts as a word
-FREQUENT = 1 << 17  # words whose counts go to every task; other counts are joined
 ADDED = 0.1  # pseudo-count of every word, and of one unseen word
 WARM_UP = 2000  # documents that the common weights are first fitted on, at most about
-AVERAGED = 64  # sets of weights averaged in one group
+SLICE = 1 << 14  # weights averaged in one group
 COUNTED_WORDS = 2_000_000  # words whose counts are gathered before they are passed on
 LN10 = np.log(10.0)
 
 
 class Vocabulary(NamedTuple):
-    """Frequent words by hash, with their counts and numbers in the model."""
+    """The words that the model knows by hash, with their counts and numbers in it.
+
+    Their counts go to every task; those of other words are joined.
+    """
 
     words: np.ndarray  # sorted
     counts: np.ndarray
-    numbers: np.ndarray  # REST for words that the model does not know
+    numbers: np.ndarray
     train_tokens: int
     distinct: int
     rest_tokens: int  # training tokens of words that the model does not know
@@ -78,47 +80,42 @@ def count_words(texts: DataFrame) -> DataFrame:
 def frequent_words(counts: DataFrame) -> Vocabulary:
     """The vocabulary from the counts of all words."""
     total = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
-    number = np.minimum(np.arange(len(top)), REST)
+    top = counts.orderBy(F.desc("n"), "word").limit(WORDS).toPandas()
     word = top["word"].to_numpy(np.int64).view(np.uint64)
     order, n = np.argsort(word), top["n"].to_numpy(np.int64)
-    return Vocabulary(word[order], n[order], number[order], int(total["n"] or 0),
-                      int(total["v"]), int(total["n"] or 0) - int(n[:WORDS].sum()))
+    return Vocabulary(word[order], n[order], order, int(total["n"] or 0), int(total["v"]),
+                      int(total["n"] or 0) - int(n.sum()))
 
 
 def look_up(known: Vocabulary, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The count of each word, 0 if it is not frequent, and its number in the model."""
+    """The count of each word and its number in the model; 0 and REST if it is not known there."""
     if not len(known.words):
-        return np.zeros(len(words), np.int64), np.full(len(words), REST, np.int16)
+        return np.zeros(len(words), np.int64), np.full(len(words), REST)
     at = np.minimum(np.searchsorted(known.words, words), len(known.words) - 1)
     there = known.words[at] == words
     return (np.where(there, known.counts[at], 0),
-            np.where(there, known.numbers[at], REST).astype(np.int16))
+            np.where(there, known.numbers[at], REST))
 
 
 # ---------------------------------------------------------------- training
 
-def _packed(net: Gru) -> bytes:
-    return np.concatenate([w.ravel() for w in net]).tobytes()
-
-
-def _unpacked(like: Gru, flat: np.ndarray) -> Gru:
-    edges = np.cumsum([w.size for w in like])[:-1]
-    return Gru(*(part.reshape(w.shape).copy() for part, w in
-                 zip(np.split(flat.astype(np.float32), edges), like, strict=True)))
+def _changes(start: Gru, trained: Gru) -> np.ndarray:
+    """By how much training moved each weight, in half precision to spare the shuffle."""
+    return np.concatenate([(new - old).ravel() for new, old in
+                           zip(trained.weights(), start.weights(), strict=True)]).astype(np.float16)
 
 
 def _average(sets: pd.DataFrame) -> pd.DataFrame:
+    """The mean change of one slice of the weights, by the words that each set learned from."""
     size = sets["words"].to_numpy(float)
-    mean = sum(np.frombuffer(w, np.float32) * (n / size.sum())
-               for w, n in zip(sets["weights"], size, strict=True))
-    return pd.DataFrame({"weights": [mean.astype(np.float32).tobytes()], "words": [int(size.sum())]})
+    mean = sum(np.frombuffer(w, np.float16) * np.float32(n / size.sum())
+               for w, n in zip(sets["changes"], size, strict=True))
+    return pd.DataFrame({"slice": sets["slice"][:1], "changes": [mean.astype(np.float32).tobytes()]})
 
 
 def train(texts: DataFrame, known: Vocabulary) -> Gru:
     """Weights learned from all ``texts``."""
-    by_number = np.argsort(known.numbers, kind="stable")[:WORDS]
-    net = start_model(known.counts[by_number][known.numbers[by_number] < REST], known.rest_tokens)
+    net = start_model(known.counts[np.argsort(known.numbers)], known.rest_tokens)
     total = texts.count()
     if total == 0:
         return net
@@ -130,20 +127,24 @@ def train(texts: DataFrame, known: Vocabulary) -> Gru:
 
     def passed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         start, vocabulary = shared.value
-        mine, size = Gru(*(w.copy() for w in start)), 0
+        mine, size = start.copy(), 0
         for batch in batches:
             words, first = tokens(list(batch["text"]))
             run(mine, look_up(vocabulary, words)[1], first, train=True)
             size += len(words)
         if size:
-            yield pd.DataFrame({"weights": [_packed(mine)], "words": [size]})
+            changes = _changes(start, mine)
+            for i in range(0, len(changes), SLICE):
+                yield pd.DataFrame({"slice": [i], "changes": [changes[i:i + SLICE].tobytes()],
+                                    "words": [size]})
 
-    schema = "weights binary, words long"
-    sets = stage(texts.select("text").mapInPandas(passed, schema), "weights")
-    while (many := sets.count()) > AVERAGED:
-        group = F.pmod(F.xxhash64("weights"), F.lit(-(-many // AVERAGED)))
-        sets = stage(sets.groupBy(group.alias("_group")).applyInPandas(_average, schema), "weights")
-    return _unpacked(net, np.frombuffer(_average(sets.toPandas())["weights"][0], np.float32))
+    sets = texts.select("text").mapInPandas(passed, "slice int, changes binary, words long")
+    mean = sets.groupBy("slice").applyInPandas(_average, "slice int, changes binary").toPandas()
+    change = np.frombuffer(b"".join(mean.sort_values("slice")["changes"]), np.float32)
+    edges = np.cumsum([w.size for w in net.weights()])[:-1]
+    for w, part in zip(net.weights(), np.split(change, edges), strict=True):
+        w += part.reshape(w.shape)
+    return net
 
 
 # ---------------------------------------------------------------- scoring
@@ -170,7 +171,7 @@ def score(documents: DataFrame) -> DataFrame:
             n, number = look_up(vocabulary, words)
             doc = np.repeat(np.arange(len(batch)), np.diff(first))
             like = run(weights, number, first)
-            seen, alone = n > 0, number == REST
+            seen = number != REST
 
             def total(values: np.ndarray, doc: np.ndarray = doc, size: int = len(batch)):
                 return np.bincount(doc, values, size)
@@ -180,8 +181,7 @@ def score(documents: DataFrame) -> DataFrame:
             yield pd.DataFrame({
                 "row": batch["row"], "doc_id": batch["doc_id"], "n_tokens": np.diff(first),
                 "n_known": total(seen).astype(np.int64), "weight": total(weight),
-                "rest_weight": total(np.where(alone, weight, 0.0)),
-                "rest": total(alone).astype(np.int64), "model": total(like) / LN10,
+                "model": total(like) / LN10,
                 "rare": np.split(words[rare].view(np.int64),
                                  np.searchsorted(rare, first[1:-1]))})
 
@@ -189,9 +189,9 @@ def score(documents: DataFrame) -> DataFrame:
         documents.select(F.monotonically_increasing_id().alias("row"),
                          F.col("doc_id").cast("long"), "text")
         .mapInPandas(scored, "row long, doc_id long, n_tokens long, n_known long, weight double, "
-                             "rest_weight double, rest long, model double, rare array<long>"),
+                             "model double, rare array<long>"),
         "scores")
-    # Words that are not frequent meet their counts by a join; none of them is common.
+    # Words that the model does not know meet their counts by a join; none of them is common.
     rare = (rows.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
             .groupBy("row").agg(F.count("n").alias("_known"),
                                 F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("_weight")))
@@ -203,7 +203,7 @@ def score(documents: DataFrame) -> DataFrame:
         (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         F.lit(known.train_tokens).cast("long").alias("train_tokens"),
         (F.col("weight") + added - F.col("n_tokens") * float(whole)).alias("base_score"),
-        (F.col("model") + F.col("rest_weight") + added - F.col("rest") * float(rest)).alias("score"))
+        (F.col("model") + added - F.size("rare") * float(rest)).alias("score"))
 
 
 def scored_documents(spark: SparkSession, tables: str) -> DataFrame:
