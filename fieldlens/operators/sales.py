@@ -29,6 +29,8 @@ from fieldlens.schemas import SALES_CODES, SALES_COLUMNS
 KEY = ["file_name", "line_no"]
 # Longest code the sales table accepts.
 MAX_SALES_CODE = 50
+# Line numbers of one file that are stored together, so that a large file fills several tasks.
+LINES_TOGETHER = 1 << 18
 DAILY_FILE_PREFIX = "sales_daily_"
 
 
@@ -41,6 +43,16 @@ def distinct_lines(feed: DataFrame, cols: Sequence[str] = (), ranged: bool = Fal
     return (lines.repartitionByRange(*KEY) if ranged else lines.repartition(*KEY)).distinct()
 
 
+def by_file(lines: DataFrame) -> DataFrame:
+    """``lines`` dealt out in ranges of line numbers of one file, as files are stored.
+
+    The range follows from the line alone, so nothing has to compute the lines
+    an extra time to look for bounds.
+    """
+    place = F.floor(F.col("line_no") / LINES_TOGETHER)
+    return lines.repartition("file_name", place)
+
+
 def trimmed_lines(feed: DataFrame, cols: Sequence[str] = ()) -> DataFrame:
     """Distinct lines with every code column among ``cols`` trimmed."""
     lines = distinct_lines(feed, cols)

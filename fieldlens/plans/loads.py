@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.text import trim_ws
 from fieldlens.operators.quality import dimension_constraint_check
-from fieldlens.operators.sales import KEY, staged_lines
+from fieldlens.operators.sales import KEY, by_file, staged_lines
 from fieldlens.plans.numbering import number_rows
 from fieldlens.plans.store import Warehouse
 from fieldlens.schemas import (
@@ -57,7 +57,7 @@ def load_sales_files(feed: DataFrame, wh: Warehouse, report: bool = True) -> Sal
         files = feed.select("file_name").distinct()
         stored = (stored_sales(wh).select(*KEY)
                   .union(quarantined_sales(wh).select(*KEY)).join(files, "file_name", "left_semi"))
-        lines = staged_lines(feed).join(stored, KEY, "left_anti").repartitionByRange(*KEY)
+        lines = by_file(staged_lines(feed).join(stored, KEY, "left_anti"))
     else:
         lines = staged_lines(feed, ranged=True)
     # Staged under a new name each time: the split into stored and quarantined

@@ -4,10 +4,13 @@ filters reaching the scan."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from fieldlens import jobs
 from fieldlens.operators import detail
-from fieldlens.operators.sales import distinct_lines, staged_lines
+from fieldlens.operators.sales import LINES_TOGETHER, by_file, distinct_lines, staged_lines
+from fieldlens.plans import loads
+from fieldlens.plans.store import Warehouse
 from fieldlens.sources.tables import table_scan
 
 from conftest import data_dir
@@ -53,3 +56,20 @@ def test_stored_lines_are_shuffled_once(spark):
     feed = table_scan(spark, data_dir("sf0.001"), "sales_feed")
     text = plan_text(staged_lines(feed, ranged=True))
     assert text.count("Exchange") == text.count("Exchange rangepartitioning(file_name") == 1
+
+
+def test_lines_are_dealt_out_by_file_without_a_pass_for_bounds(spark):
+    lines = spark.range(4 * LINES_TOGETHER).selectExpr("'a.csv' AS file_name", "id AS line_no")
+    dealt = by_file(lines)
+    assert "rangepartitioning" not in plan_text(dealt)
+    parts = dealt.selectExpr("spark_partition_id() AS part", f"line_no DIV {LINES_TOGETHER} AS place")
+    assert parts.distinct().count() == 4
+
+
+def test_later_loads_do_not_compute_new_lines_twice(spark, tmp_path, monkeypatch):
+    feed = table_scan(spark, data_dir("sf0.001"), "sales_feed")
+    wh = Warehouse(spark, str(tmp_path))
+    loads.load_sales_files(feed.where("line_no % 2 = 0"), wh)
+    monkeypatch.setattr(DataFrame, "repartitionByRange", None)
+    loads.load_sales_files(feed, wh)
+    assert loads.stored_sales(wh).where("line_no % 2 = 1").count() > 0
