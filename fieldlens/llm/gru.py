@@ -137,40 +137,60 @@ def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return rows[edge], np.add.reduceat(values.take(order, 0), edge)
 
 
+def _put(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] = values``, each row moved as one item, which numpy does much faster."""
+    if table.ndim > 1:
+        row = np.dtype((np.void, table.itemsize * table.shape[1]))
+        table, values = table.view(row)[:, 0], np.ascontiguousarray(values).view(row)[:, 0]
+    table[rows] = values
+
+
 def _outputs(net: Gru, states: np.ndarray, target: np.ndarray, train: bool):
-    """Log-likelihood of each target; to ``train`` also the gradients by state and by node,
+    """Log-likelihood of each target; to ``train`` instead the gradients by state and by node,
     the latter with that of the bias as last column."""
     order = np.argsort(-net.depth[target])
     s, at = states.take(order, 0), net.above.take(target[order])
     going = len(order) - np.cumsum(np.bincount(net.depth[target]))  # longer ways than 0, 1, 2...
     like, back = np.zeros(len(s), np.float32), np.zeros_like(s)
-    nodes, by_node = [], []
+    nodes, by_node, done = np.empty(going[:-1].sum(), np.int32), None, 0
+    if train:
+        by_node = np.empty((len(nodes), WIDTH + 1), np.float32)
     for n in going[:-1]:
         node, side = at[:n] >> 1, (at[:n] & 1).astype(np.float32)
         w = net.turns.take(node, 0)
-        turn = np.einsum("ij,ij->i", s[:n], w) + net.bias.take(node)
-        other = np.exp(np.clip(-turn, -30, 30))
-        like[:n] += np.log((side + (1 - side) * other) / (1 + other))
+        turn = np.einsum("ij,ij->i", s[:n], w)
+        turn += net.bias.take(node)
+        np.negative(turn, out=turn)
+        np.minimum(np.maximum(turn, -30, out=turn), 30, out=turn)
+        other = np.exp(turn, out=turn)
         if train:
-            wrong = 1 / (1 + other) - side
-            back[:n] += wrong[:, None] * w
-            change = np.empty((n, WIDTH + 1), np.float32)
-            np.multiply(s[:n], wrong[:, None], out=change[:, :WIDTH])
-            change[:, WIDTH] = wrong
-            nodes.append(node)
-            by_node.append(change)
+            other += 1
+            wrong = np.divide(1, other, out=other)
+            wrong -= side
+            w *= wrong[:, None]
+            back[:n] += w
+            nodes[done:done + n] = node
+            np.multiply(s[:n], wrong[:, None], out=by_node[done:done + n, :WIDTH])
+            by_node[done:done + n, WIDTH] = wrong
+            done += n
+        else:
+            taken = side + (1 - side) * other
+            other += 1
+            taken /= other
+            like[:n] += np.log(taken, out=taken)
         at = net.above.take(WORDS + 1 + node)
     place = np.empty_like(order)
     place[order] = np.arange(len(order))
     if not train:
         return like[place], None, None
-    return like[place], back.take(place, 0), _summed(np.concatenate(nodes), np.concatenate(by_node))
+    return None, back.take(place, 0), _summed(nodes, by_node)
 
 
 def run(net: Gru, ids: np.ndarray, first: np.ndarray, train: bool = False) -> np.ndarray:
     """Natural log-likelihood of every word given the text before it.
 
-    With ``train`` the weights of ``net`` are changed in place after every window.
+    With ``train`` the weights of ``net`` are changed in place after every window
+    instead, and the likelihoods stay 0.
     """
     place, begins = streams(first)
     like = np.zeros(len(ids), np.float32)
@@ -203,9 +223,9 @@ def run(net: Gru, ids: np.ndarray, first: np.ndarray, train: bool = False) -> np
             states[k] = state
         there = np.flatnonzero(live)
         rows = target.ravel()[there]
-        like[window.ravel()[there]], back, by_node = _outputs(
-            net, states.reshape(-1, WIDTH).take(there, 0), rows, train)
+        found, back, by_node = _outputs(net, states.reshape(-1, WIDTH).take(there, 0), rows, train)
         if not train:
+            like[window.ravel()[there]] = found
             continue
         down = np.zeros_like(states)
         down.reshape(-1, WIDTH)[there] = back
@@ -236,7 +256,16 @@ def run(net: Gru, ids: np.ndarray, first: np.ndarray, train: bool = False) -> np
             g = g / np.float32(max(len(rows), 1))
             mean, square = m.take(at, 0), v.take(at, 0)
             mean += 0.1 * (g - mean)
-            square += 0.01 * (g * g - square)
-            m[at], v[at] = mean, square
-            w[at] -= RATE / (1 - 0.9 ** step) * mean / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
+            g *= g
+            g -= square
+            g *= 0.01
+            square += g
+            _put(m, at, mean)
+            _put(v, at, square)
+            square /= 1 - 0.99 ** step
+            np.sqrt(square, out=square)
+            square += 1e-6
+            mean *= RATE / (1 - 0.9 ** step)
+            mean /= square
+            _put(w, at, w.take(at, 0) - mean)
     return like

@@ -25,6 +25,7 @@ ADDED = 0.1  # pseudo-count of every word, and of one unseen word
 WARM_UP = 2000  # documents that the common weights are first fitted on, at most about
 SLICE = 1 << 14  # weights averaged in one group
 COUNTED_WORDS = 2_000_000  # words whose counts are gathered before they are passed on
+FIRST_BITS = 18  # of a hash, by which a known word is looked up
 LN10 = np.log(10.0)
 
 
@@ -87,11 +88,27 @@ def frequent_words(counts: DataFrame) -> Vocabulary:
                       int(total["n"] or 0) - int(n.sum()))
 
 
+def find(table: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Where each word is in the sorted ``table``, or any place if it is not there.
+
+    Hashes spread evenly, so their first bits lead close to the place.
+    """
+    shift, last = np.uint64(64 - FIRST_BITS), len(table) - 1
+    starts = np.minimum(np.searchsorted(table, np.arange(1 << FIRST_BITS, dtype=np.uint64) << shift), last)
+    at = starts.take((words >> shift).view(np.int64))
+    going = np.flatnonzero((table.take(at) < words) & (at < last))
+    while len(going):
+        at[going] += 1
+        place = at[going]
+        going = going[(table.take(place) < words[going]) & (place < last)]
+    return at
+
+
 def look_up(known: Vocabulary, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The count of each word and its number in the model; 0 and REST if it is not known there."""
     if not len(known.words):
         return np.zeros(len(words), np.int64), np.full(len(words), REST)
-    at = np.minimum(np.searchsorted(known.words, words), len(known.words) - 1)
+    at = find(known.words, words)
     there = known.words[at] == words
     return (np.where(there, known.counts[at], 0),
             np.where(there, known.numbers[at], REST))

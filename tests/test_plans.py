@@ -11,6 +11,7 @@ from fieldlens.operators import detail
 from fieldlens.operators.sales import LINES_TOGETHER, by_file, distinct_lines, staged_lines
 from fieldlens.plans import loads
 from fieldlens.plans.store import Warehouse
+from fieldlens.schemas import INPUT_SCHEMAS
 from fieldlens.sources.tables import table_scan
 
 from conftest import data_dir
@@ -67,9 +68,12 @@ def test_lines_are_dealt_out_by_file_without_a_pass_for_bounds(spark):
 
 
 def test_later_loads_do_not_compute_new_lines_twice(spark, tmp_path, monkeypatch):
-    feed = table_scan(spark, data_dir("sf0.001"), "sales_feed")
+    made_up = spark.range(40).selectExpr(
+        "'sales_daily_20260101_Z1.csv' AS file_name", "id AS line_no", "'C1' AS customer_code",
+        "'S1' AS salesman_code", "'P1' AS product_id")
+    feed = spark.createDataFrame([], INPUT_SCHEMAS["sales_feed"]).unionByName(made_up, allowMissingColumns=True)
     wh = Warehouse(spark, str(tmp_path))
-    loads.load_sales_files(feed.where("line_no % 2 = 0"), wh)
-    monkeypatch.setattr(DataFrame, "repartitionByRange", None)
+    loads.load_sales_files(feed.where("line_no < 15"), wh)
+    monkeypatch.setattr(DataFrame, "repartitionByRange", None)  # it computes its rows once more for bounds
     loads.load_sales_files(feed, wh)
-    assert loads.stored_sales(wh).where("line_no % 2 = 1").count() > 0
+    assert sorted(r["line_no"] for r in loads.stored_sales(wh).collect()) == list(range(40))
