@@ -9,7 +9,7 @@ before anything is shuffled for it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlens.functions.dates import parse_sale_date
@@ -33,7 +33,8 @@ from fieldlens.operators.scope import (
     visible_rows,
 )
 
-DIMENSIONS = ["region", "branch", "sector", "brand", "product_group"]
+CUSTOMER_DIMENSIONS = ["region", "branch", "sector"]
+PRODUCT_DIMENSIONS = ["brand", "product_group"]
 
 
 def _sums(rows: DataFrame, *keys: str) -> DataFrame:
@@ -41,29 +42,53 @@ def _sums(rows: DataFrame, *keys: str) -> DataFrame:
                                    F.sum("act_ly").alias("ly"))
 
 
-def _per_customer(rows: DataFrame, *keys: str) -> DataFrame:
-    """Totals and exact customer counts per ``keys``; null customers are not counted."""
-    each = rows.groupBy(*keys, "customer_code").agg(*(F.sum(c).alias(c) for c in ("lines", "cy", "ly")))
+def _customer_sums(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys, "customer_code").agg(*(F.sum(c).alias(c) for c in ("lines", "cy", "ly")))
+
+
+def _totals(each: DataFrame, *keys: str) -> DataFrame:
+    """Totals per ``keys`` of rows that hold every customer once; null is no customer."""
     return each.groupBy(*keys).agg(
         F.sum("lines").cast("long").alias("line_count"), F.count("customer_code").alias("customers"),
         money_sum("cy").alias("total_cy"), money_sum("ly").alias("total_ly"))
 
 
+def _per_customer(rows: DataFrame, *keys: str) -> DataFrame:
+    """Totals and exact customer counts per ``keys``; null customers are not counted."""
+    return _totals(_customer_sums(rows, *keys), *keys)
+
+
+def _member(dimension: str, value: Column) -> Column:
+    return F.struct(F.lit(dimension).alias("dimension"), value.alias("member"))
+
+
 def executive_report(feed: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Monthly sales against last year of the company and each of ``DIMENSIONS``.
+    """Monthly sales against last year of the company and by customer and product dimensions.
 
     Every stored line counts once per dimension; lines without a value form the
     member null, and lines without a date the month null.
+
+    Region, branch and sector follow from the customer, so a customer's months are
+    summed once for the company and then given to all three.  Customers are dealt
+    out over all shuffle partitions, as each task holds the sums of its customers.
     """
     lines = loaded_lines(feed, ["customer_code", "product_id", "sale_date", "act_cy", "act_ly"])
     grain = _sums(lines.withColumn("month", F.trunc("sale_date", "month")),
                   "customer_code", "product_id", "month")
-    labelled = (grain.join(customer_labels(customers), "customer_code", "left")
-                .join(product_labels(products), "product_id", "left"))
-    members = [F.struct(F.lit("company").alias("dimension"), F.lit(None).cast("string").alias("member")),
-               *(F.struct(F.lit(d).alias("dimension"), F.col(d).alias("member")) for d in DIMENSIONS)]
-    rows = labelled.select("customer_code", "month", "lines", "cy", "ly", F.inline(F.array(*members)))
-    return _per_customer(rows, "dimension", "member", "month").withColumn(
+    partitions = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    dealt = (grain.join(product_labels(products), "product_id", "left")
+             .select("customer_code", "month", "lines", "cy", "ly", *PRODUCT_DIMENSIONS)
+             .repartition(partitions, "customer_code"))
+    company = _member("company", F.lit(None).cast("string"))
+    summed = F.inline(F.array(company, *(_member(d, F.col(d)) for d in PRODUCT_DIMENSIONS)))
+    each = _customer_sums(dealt.select("customer_code", "month", "lines", "cy", "ly", summed),
+                          "dimension", "member", "month")
+    members = F.when(F.col("dimension") == "company",
+                     F.array(company, *(_member(d, F.col(d)) for d in CUSTOMER_DIMENSIONS))
+                     ).otherwise(F.array(F.struct("dimension", "member")))
+    rows = (each.join(customer_labels(customers), "customer_code", "left")
+            .select("customer_code", "month", "lines", "cy", "ly", F.inline(members)))
+    return _totals(rows, "dimension", "member", "month").withColumn(
         "var_pct", yoy_variance("total_cy", "total_ly"))
 
 

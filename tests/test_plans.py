@@ -53,6 +53,12 @@ def test_lines_are_dealt_out_before_copies_are_dropped(spark):
     assert text.rindex("HashAggregate") < text.index("Exchange")
 
 
+def test_the_report_deals_customers_out_over_all_partitions(spark):
+    text = plan_text(jobs.executive_report(spark, data_dir("sf0.001")))
+    dealt = [line for line in text.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert len(dealt) == 1 and "hashpartitioning(customer_code" in dealt[0]
+
+
 def test_stored_lines_are_shuffled_once(spark):
     feed = table_scan(spark, data_dir("sf0.001"), "sales_feed")
     text = plan_text(staged_lines(feed, ranged=True))
