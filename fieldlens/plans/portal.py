@@ -6,10 +6,11 @@ they have in common is worked out once, when data is published:
 * ``portal_users`` and ``portal_team``: the user list, and the hierarchy as
   pairs of a user and a salesman code;
 * ``portal_targets``: the target rows shown at login;
+* ``portal_lines``: delivered sales lines without copies, which the next two are made from;
 * ``portal_summary``: the customer summary, clustered by salesman;
 * ``portal_sales``: sales lines with their labels, sorted by customer and in
-  the order of the drill-down.  ``seq`` numbers that order, so a request only
-  counts the lines it sees and sorts nothing.
+  the order of the drill-down.  ``seq`` grows in that order, with gaps, so a
+  request only counts the lines it sees and sorts nothing.
 
 A request reads the files whose key range holds its salesmen or its customer
 and never looks at delivered files.  A whole log of requests is answered in
@@ -25,7 +26,7 @@ from fieldlens.functions.numbers import money_sum
 from fieldlens.functions.text import trim_ws
 from fieldlens.operators.bundle import login_rows
 from fieldlens.operators.detail import DETAIL_COLUMNS, blank_checked
-from fieldlens.operators.sales import customer_labels, loaded_lines, product_labels
+from fieldlens.operators.sales import customer_labels, product_labels, staged_lines
 from fieldlens.operators.scope import (
     HIERARCHY_ROLES,
     MANAGEMENT,
@@ -36,13 +37,13 @@ from fieldlens.operators.scope import (
     users,
     visible_rows,
 )
-from fieldlens.operators.summary import customer_summary
 from fieldlens.plans.layout import SUMMARY_LAYOUT, clustered
-from fieldlens.plans.numbering import number_rows
+from fieldlens.plans.refresh import build_summary
 from fieldlens.plans.store import Warehouse
+from fieldlens.schemas import SUMMARY_COLUMNS
 
 USERS, TEAM, TARGETS = "portal_users", "portal_team", "portal_targets"
-SUMMARY, SALES = "portal_summary", "portal_sales"
+LINES, SUMMARY, SALES = "portal_lines", "portal_summary", "portal_sales"
 DETAIL_ORDER = ["sale_date", "brand", "product", "file_name", "line_no"]
 COUNTED_TOGETHER = 1 << 16  # lines of a drill-down that are numbered in one piece
 
@@ -56,12 +57,18 @@ def publish(wh: Warehouse, app_users: DataFrame, salesmen: DataFrame, supervisor
     wh.replace(USERS, app_users)
     wh.replace(TEAM, org_bridge(users(app_users), salesmen, supervisors))
     wh.replace(TARGETS, team_targets(app_users, salesmen, supervisors, bsms))
-    wh.replace(SUMMARY, clustered(customer_summary(feed, customers, salesmen), SUMMARY_LAYOUT))
-    lines = (loaded_lines(feed).join(customer_labels(customers), "customer_code", "left")
-             .join(product_labels(products), "product_id", "left")
-             .withColumn("date", F.col("day_date")))
-    numbered = number_rows(lines, ["customer_code", *DETAIL_ORDER], "seq")
-    wh.replace(SALES, numbered.select("seq", *DETAIL_COLUMNS[1:]).sortWithinPartitions("seq"))
+    # Sorted, so that the labels of a customer stand together and take little room when shuffled.
+    wh.replace(LINES, staged_lines(feed).sortWithinPartitions("customer_code"))
+    lines = wh.read(LINES)
+    wh.replace(SUMMARY, clustered(build_summary(lines, customers, salesmen).select(*SUMMARY_COLUMNS),
+                                  SUMMARY_LAYOUT))
+    labelled = (lines.filter(F.col("reason").isNull())
+                .join(customer_labels(customers), "customer_code", "left")
+                .join(product_labels(products), "product_id", "left")
+                .withColumnRenamed("day_date", "date")
+                .select("sale_date", *DETAIL_COLUMNS[1:]))
+    ordered = clustered(labelled, ["customer_code", *DETAIL_ORDER])
+    wh.replace(SALES, ordered.select(F.monotonically_increasing_id().alias("seq"), *DETAIL_COLUMNS[1:]))
 
 
 def published(wh: Warehouse) -> bool:

@@ -42,6 +42,14 @@ def test_a_drill_down_skips_files_by_customer(store):
     assert "sales_feed" not in plan
 
 
+def test_summary_and_sales_come_from_lines_stored_once(store):
+    lines = store.read(portal.LINES)
+    assert lines.count() == lines.select("file_name", "line_no").distinct().count() > 0
+    sales = store.read(portal.SALES)
+    assert sales.count() == lines.filter("reason IS NULL").count()
+    assert sales.select("seq").distinct().count() == sales.count()
+
+
 def test_a_published_store_serves_later_logs(spark, store, tmp_path):
     # Made-up requests, asked of a folder that holds nothing but them.
     spark.createDataFrame(
